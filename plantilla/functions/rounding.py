@@ -16,7 +16,7 @@ def rounded_mean(column: str, places: int, input_scale: int, out_type: str) -> C
     """Mean of the non-NULL values of ``column`` (a number with ``input_scale``
     decimals), rounded half away from zero to ``places`` decimals; NULL when the
     group has no values.  ``places`` must be at least ``input_scale``."""
-    factor = 10 ** (places - input_scale)
+    factor = 10**places
     units = f"cast(sum(cast(`{column}` as decimal(38,{input_scale})) * {factor}) as decimal(38,0))"
     n = f"cast(count(`{column}`) as decimal(38,0))"
     whole = f"sign({units}) * ((2 * abs({units}) + {n}) div (2 * {n}))"

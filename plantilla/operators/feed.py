@@ -8,6 +8,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from plantilla.operators.ordered import ROWS_PER_BUCKET, arrival_splits, running_max_before
@@ -95,7 +96,7 @@ def feed_date_format_audit(feed: DataFrame) -> DataFrame:
     return classed.groupBy("pattern").agg(F.count(F.lit(1)).alias("rows"), F.sum("_invalid").cast("long").alias("invalid"))
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def name_key(names: pd.Series) -> pd.Series:
     """NFC form, surrounding white space removed, lower case."""
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())
