@@ -13,6 +13,7 @@ from pyspark.sql.functions import pandas_udf
 
 from plantilla.operators.ordered import ROWS_PER_BUCKET, arrival_splits, running_max_before
 from plantilla.schema import RECORD_FIELDS
+from plantilla.session import ship_code
 
 
 def out_of_order_arrivals(feed: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
@@ -104,6 +105,7 @@ def name_key(names: pd.Series) -> pd.Series:
 
 def name_variant_collisions(feed: DataFrame, players: DataFrame) -> DataFrame:
     """Names that differ only in case, surrounding blanks or Unicode form."""
+    ship_code(feed.sparkSession)
     names = feed.select("nombre").unionByName(players.select("nombre")).filter(F.col("nombre").isNotNull()).distinct()
     keyed = names.withColumn("name_key", name_key("nombre"))
     counts = keyed.groupBy("name_key").agg(F.count(F.lit(1)).alias("variants")).filter(F.col("variants") > 1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -48,3 +50,27 @@ def materialize(df):
     above this point restarts from files that survive the loss of any executor."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (for Pandas UDFs and
+    stateful Pandas functions) by adding it as a zip, as ``--py-files`` would.
+
+    Done once per application; skipped when the shared folder is not a local
+    path, where the deployment ships the package itself."""
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    base = shared_dir(spark)
+    local = base[len("file:"):] if base.startswith("file:") else base
+    if "://" in local:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = os.path.join(local, "plantilla", f"code-{uuid.uuid4().hex[:12]}")
+    os.makedirs(folder, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(folder, "plantilla"), "zip", os.path.dirname(package), "plantilla")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
