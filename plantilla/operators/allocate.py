@@ -42,7 +42,7 @@ def nth_free_number(requests: DataFrame, held: DataFrame, k: str, out: str, star
     ranked = running_total(high, ["equipo"], [F.col("dorsal")], F.lit(1), "_i")
     # free numbers from ``start`` below each held number
     gaps = ranked.select("equipo", (F.col("dorsal") - F.lit(start - 1) - F.col("_i")).alias("_v"))
-    gaps = materialize(gaps.groupBy("equipo", "_v").agg(F.count(F.lit(1)).alias("_gap_w")))
+    gaps = gaps.groupBy("equipo", "_v").agg(F.count(F.lit(1)).alias("_gap_w"))
     gaps = gaps.withColumn("_kind", F.lit(0))
     asks = requests.withColumn("_v", F.col(k) - 1).withColumn("_kind", F.lit(1)).withColumn("_gap_w", F.lit(0).cast("long"))
     both = asks.unionByName(gaps, allowMissingColumns=True).withColumn("_bucket", value_bucket(F.col("_v")))
@@ -96,7 +96,7 @@ def allocate(
     ranked = running_total(rows, ["equipo", "pref"], [F.col(seq)], F.lit(1), "_r", carry=slots)
     low = F.when(F.col("_r") == 1, F.col("_slot1")).when(F.col("_r") == 2, F.col("_slot2"))
     ranked = ranked.withColumn("_low", low.cast("int")).drop("_r", "_slot1", "_slot2")
-    ranked = materialize(ranked.withColumn("_probe", F.lit(False)))
+    ranked = ranked.withColumn("_probe", F.lit(False))
     both = ranked
     if probes is not None:
         p = with_arrival_bucket(probes, seq, splits).withColumn("_probe", F.lit(True))

@@ -83,7 +83,7 @@ def evaluate_load(
         .when(F.col("_first").isNotNull() & (F.col(seq) > F.col("_first")), F.lit("repeat"))
         .otherwise(F.lit(NULL_TEAM))
     )
-    classed = materialize(cands.join(names, "nombre", "inner").withColumn("_status", status))
+    classed = cands.join(names, "nombre", "inner").withColumn("_status", status)
 
     accepted = classed.filter(F.col("_status") == "accepted").select(seq, "nombre", "equipo", "pref", "alt")
     repeats = classed.filter(F.col("_status") == "repeat").select(

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantilla.functions.typing import bounded_text, parse_decimal2, parse_int, parse_signing_date
-from plantilla.schema import RECORD_FIELDS, TEXT_LIMITS
+from plantilla.schema import RECORD_FIELDS, RULES_SCHEMA, TEXT_LIMITS
 
 # Largest rules table that is shipped to every task; beyond it the join shuffles.
 RULES_BROADCAST_ROWS = 10000
@@ -48,14 +50,23 @@ def drop_non_positive(typed: DataFrame, cols=("edad", "altura", "valor")) -> Dat
     return typed.filter(~non_positive(typed, cols))
 
 
+def small_rules(rules: DataFrame) -> list | None:
+    """The rules as rows when the table has at most ``RULES_BROADCAST_ROWS``
+    rows (checked with a bounded read), else None."""
+    rows = rules.select("label", F.col("pref").cast("int"), F.col("alt").cast("int")).limit(RULES_BROADCAST_ROWS + 1).collect()
+    return rows if len(rows) <= RULES_BROADCAST_ROWS else None
+
+
 def rules_for_join(rules: DataFrame) -> DataFrame:
-    """Rules keyed by lower-cased label, broadcast when the table is small."""
+    """Rules keyed by lower-cased label; a table of proven small size is rebuilt
+    from its rows and broadcast, a larger one is joined by shuffle."""
+    rows = small_rules(rules)
+    if rows is not None:
+        rules = rules.sparkSession.createDataFrame([tuple(r) for r in rows], RULES_SCHEMA)
     keyed = rules.select(
         F.lower("label").alias("_label_key"), "label", F.col("pref").cast("int").alias("pref"), F.col("alt").cast("int").alias("alt")
     )
-    if rules.limit(RULES_BROADCAST_ROWS + 1).count() <= RULES_BROADCAST_ROWS:
-        return F.broadcast(keyed)
-    return keyed
+    return F.broadcast(keyed) if rows is not None else keyed
 
 
 def classify_position(df: DataFrame, rules: DataFrame, position: str = "posicion") -> DataFrame:
@@ -107,9 +118,38 @@ def check_position_rules(rules: DataFrame) -> DataFrame:
     return dup.unionByName(bad).unionByName(alt_pref).unionByName(alt_shared).unionByName(differs).distinct()
 
 
+def rule_problems(rows) -> list[tuple[str, str]]:
+    """``check_position_rules`` on rules already collected as rows, in one pass
+    over per-key sets instead of a self-join."""
+    labels = Counter(label.lower() for label, _, _ in rows if label is not None)
+    prefs = {pref for _, pref, _ in rows}
+    prefs_by_alt: dict = defaultdict(set)
+    alts_by_pref: dict = defaultdict(set)
+    for _, pref, alt in rows:
+        prefs_by_alt[alt].add(pref)
+        alts_by_pref[pref].add(alt)
+    found = set()
+    for label, pref, alt in rows:
+        if label is not None and labels[label.lower()] > 1:
+            found.add((label, "duplicate_label"))
+        if pref is None or not 1 <= pref <= 12 or (alt is not None and not 1 <= alt <= 12):
+            found.add((label, "bad_number"))
+        if alt is not None and alt in prefs:
+            found.add((label, "alt_equals_pref"))
+        if alt is not None and len(prefs_by_alt[alt]) > 1:
+            found.add((label, "alt_shared"))
+        if pref is not None and len(alts_by_pref[pref]) > 1:
+            found.add((label, "pref_alt_differs"))
+    return sorted(found, key=lambda p: (str(p[0]), p[1]))
+
+
 def require_valid_rules(rules: DataFrame) -> DataFrame:
     """Return ``rules`` unchanged, or raise ``ValueError`` listing its problems."""
-    problems = check_position_rules(rules).limit(20).collect()
+    rows = small_rules(rules)
+    if rows is not None:
+        problems = [{"label": l, "problem": p} for l, p in rule_problems([tuple(r) for r in rows])][:20]
+    else:
+        problems = check_position_rules(rules).limit(20).collect()
     if problems:
         listed = ", ".join(f"{p['label']}: {p['problem']}" for p in problems)
         raise ValueError(f"position rules unfit for numbering: {listed}")

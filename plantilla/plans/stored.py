@@ -175,3 +175,23 @@ def approx_value_median_by_team(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_value_quartiles_by_position(spark: SparkSession, folder: str) -> DataFrame:
     return estimate.approx_value_quartiles_by_position(_squad(spark, folder)[0], tables.rules(spark, folder))
+
+
+def market_value_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the value model on stored players and clean feed rows with a value,
+    then estimate the value of every stored player and feed row without one."""
+    from plantilla.operators import model as value_model
+    from plantilla.operators.validate import coerce_types, non_positive
+
+    rules = tables.rules(spark, folder)
+    players = tables.squad(spark, folder)[0]
+    typed = coerce_types(tables.raw_records(tables.feed(spark, folder)))
+    typed = typed.filter(~F.col("malformed") & ~non_positive(typed) & F.col("nombre").isNotNull() & F.col("equipo").isNotNull())
+    cols = ["nombre", "posicion", "edad", "altura", "pie", "valor", "equipo"]
+    both = players.select(F.lit("squad").alias("source"), F.lit(None).cast("long").alias("arrival_id"), *cols).unionByName(
+        typed.select(F.lit("feed").alias("source"), "arrival_id", *cols)
+    )
+    rows = value_model.model_rows(both, rules)
+    fitted = value_model.fit_value_model(rows.filter(F.col("valor").isNotNull()))
+    missing = rows.filter(F.col("valor").isNull())
+    return fitted.estimate(missing).select("source", "arrival_id", "nombre", "equipo", "posicion", "edad", "altura", "valor_estimado")
