@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantilla.operators.ordered import running_total, value_bucket, with_arrival_bucket
+from plantilla.operators.ordered import ROWS_PER_BUCKET, running_total, value_bucket, with_arrival_bucket
 from plantilla.schema import OVERFLOW_START
 from plantilla.session import materialize
 
@@ -34,19 +34,26 @@ def team_numbers(players: DataFrame, numbers: DataFrame) -> DataFrame:
     return n.join(p, n.jugador == p.nombre, "inner").select("equipo", "dorsal", "jugador")
 
 
-def nth_free_number(requests: DataFrame, held: DataFrame, k: str, out: str, start: int = OVERFLOW_START) -> DataFrame:
+def nth_free_number(
+    requests: DataFrame, held: DataFrame, k: str, out: str, start: int = OVERFLOW_START, single_bucket: bool = False
+) -> DataFrame:
     """Add ``out`` = the ``k``-th number from ``start`` upward that the request's
-    team (``equipo``) does not hold.  ``held`` has ``(equipo, dorsal)``."""
+    team (``equipo``) does not hold.  ``held`` has ``(equipo, dorsal)``.
+
+    ``single_bucket`` is for callers that have proven requests and held numbers
+    together fit one bucket (see ``running_total``)."""
     high = held.filter(F.col("dorsal") >= start).select("equipo", "dorsal").distinct()
     high = high.withColumn("_bucket", value_bucket(F.col("dorsal")))
-    ranked = running_total(high, ["equipo"], [F.col("dorsal")], F.lit(1), "_i")
+    ranked = running_total(high, ["equipo"], [F.col("dorsal")], F.lit(1), "_i", single_bucket=single_bucket)
     # free numbers from ``start`` below each held number
     gaps = ranked.select("equipo", (F.col("dorsal") - F.lit(start - 1) - F.col("_i")).alias("_v"))
     gaps = gaps.groupBy("equipo", "_v").agg(F.count(F.lit(1)).alias("_gap_w"))
     gaps = gaps.withColumn("_kind", F.lit(0))
     asks = requests.withColumn("_v", F.col(k) - 1).withColumn("_kind", F.lit(1)).withColumn("_gap_w", F.lit(0).cast("long"))
     both = asks.unionByName(gaps, allowMissingColumns=True).withColumn("_bucket", value_bucket(F.col("_v")))
-    counted = running_total(both, ["equipo"], [F.col("_v"), F.col("_kind")], F.col("_gap_w"), "_below")
+    counted = running_total(
+        both, ["equipo"], [F.col("_v"), F.col("_kind")], F.col("_gap_w"), "_below", single_bucket=single_bucket
+    )
     found = counted.filter(F.col("_kind") == 1)
     found = found.withColumn(out, (F.lit(start - 1) + F.col(k) + F.col("_below")).cast("int"))
     return found.drop("_v", "_kind", "_gap_w", "_below", "_bucket")
@@ -90,10 +97,20 @@ def allocate(
     ``probes`` (``seq``, ``equipo``) are rows that take no number but need the
     overflow number the team would offer at their arrival; they come back with
     ``_offer_overflow``.
+
+    ``splits`` are the arrival bucket bounds of the whole load.  With none, the
+    load fits one bucket and the arrival totals are single windows; the search
+    from ``start`` is too when the held numbers fit one bucket as well.  With
+    several, the rows are checkpointed first, since each bucketed total reads
+    its input twice.
     """
+    single = not splits
+    held_fits = single and held.limit(ROWS_PER_BUCKET + 1).count() <= ROWS_PER_BUCKET
     rows = with_arrival_bucket(rows, seq, splits)
+    if not single:
+        rows = materialize(rows)
     slots = class_slots(rows, held)
-    ranked = running_total(rows, ["equipo", "pref"], [F.col(seq)], F.lit(1), "_r", carry=slots)
+    ranked = running_total(rows, ["equipo", "pref"], [F.col(seq)], F.lit(1), "_r", carry=slots, single_bucket=single)
     low = F.when(F.col("_r") == 1, F.col("_slot1")).when(F.col("_r") == 2, F.col("_slot2"))
     ranked = ranked.withColumn("_low", low.cast("int")).drop("_r", "_slot1", "_slot2")
     ranked = ranked.withColumn("_probe", F.lit(False))
@@ -102,11 +119,11 @@ def allocate(
         p = with_arrival_bucket(probes, seq, splits).withColumn("_probe", F.lit(True))
         both = ranked.unionByName(p, allowMissingColumns=True)
     weight = (~F.col("_probe") & F.col("_low").isNull()).cast("int")
-    counted = materialize(running_total(both, ["equipo"], [F.col(seq)], weight, "_k").drop("_bucket"))
+    counted = materialize(running_total(both, ["equipo"], [F.col(seq)], weight, "_k", single_bucket=single).drop("_bucket"))
     settled = counted.filter(~F.col("_probe") & F.col("_low").isNotNull())
     asks = counted.filter(F.col("_probe") | F.col("_low").isNull())
     asks = asks.withColumn("_kk", F.when(F.col("_probe"), F.col("_k") + 1).otherwise(F.col("_k")))
-    answered = nth_free_number(asks, held, "_kk", "_free", start).drop("_kk")
+    answered = nth_free_number(asks, held, "_kk", "_free", start, single_bucket=held_fits).drop("_kk")
     numbered = settled.withColumn("dorsal", F.col("_low")).unionByName(
         answered.filter(~F.col("_probe")).withColumn("dorsal", F.col("_free")), allowMissingColumns=True
     )

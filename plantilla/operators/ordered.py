@@ -56,6 +56,7 @@ def running_total(
     out: str,
     bucket: str = "_bucket",
     carry: DataFrame | None = None,
+    single_bucket: bool = False,
 ) -> DataFrame:
     """Add ``out`` = sum of ``weight`` over rows of the same ``group`` that sort
     at or before the row by ``order``.
@@ -64,9 +65,19 @@ def running_total(
     within a group.  ``carry``, keyed by ``group``, adds per-group columns to the
     result through the small bucket table instead of a join on the large side.
     Group values must not be NULL.
+
+    ``single_bucket`` says the caller has proven that every group fits one
+    bucket (at most one bucket's worth of rows); the total is then one window
+    over the group, with no bucket offsets to compute and join back.
     """
-    keys = list(group) + [bucket]
     rows = df.withColumn("_w", weight.cast("long"))
+    if single_bucket:
+        if carry is not None:
+            # joined first, so the window reuses the join's partitioning by group
+            rows = rows.join(carry, list(group), "left")
+        frame = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return rows.withColumn(out, F.sum("_w").over(frame)).drop("_w")
+    keys = list(group) + [bucket]
     frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = rows.withColumn("_local", F.sum("_w").over(frame))
     # totals come from the windowed rows, already clustered by (group, bucket),
