@@ -90,9 +90,16 @@ class SquadStore:
         return self.spark.read.parquet(self.quarantine_path)
 
     # writing ---------------------------------------------------------------
+    @staticmethod
+    def _by_batch(df: DataFrame) -> DataFrame:
+        """Cluster rows by batch before a partitioned write, so each batch folder
+        gets few files; adaptive execution still splits a batch that is large."""
+        return df.hint("rebalance", "batch_id")
+
     def _write_partitions(self, df: DataFrame, path: str) -> None:
         (
-            df.write.mode("overwrite")
+            self._by_batch(df)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
             .parquet(path)
@@ -120,7 +127,8 @@ class SquadStore:
         versions = self._versions()
         nxt = (versions[-1] + 1) if versions else 1
         path = f"{self.root}/squad-v{nxt:05d}"
-        squad_rows.select(*STORE_SCHEMA.fieldNames()).write.mode("overwrite").partitionBy("batch_id").parquet(path)
+        rows = self._by_batch(squad_rows.select(*STORE_SCHEMA.fieldNames()))
+        rows.write.mode("overwrite").partitionBy("batch_id").parquet(path)
 
 
 def combined_squad(players: DataFrame, numbers: DataFrame) -> DataFrame:
