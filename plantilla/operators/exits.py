@@ -12,7 +12,7 @@ transfer flows need each transfer's previous team.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 COPY_KEY = ["nombre", "kind", "to_equipo", "effective_on"]
@@ -57,13 +57,23 @@ def apply_squad_exits(players: DataFrame, numbers: DataFrame, exits: DataFrame,
 
 
 def transfer_flows(players: DataFrame, exits: DataFrame) -> DataFrame:
-    """Applied transfers per (from team, to team)."""
+    """Applied transfers per (from team, to team).
+
+    A transfer comes from the destination of the same player's previous
+    transfer, else from the stored team.  The transfers are numbered in one
+    global order by (player, event); range partitioning spreads even one
+    player's events over many tasks, and the previous transfer is then the row
+    numbered one less, found by an equi-join on that unique number."""
+    from plantilla.operators.ordered import global_row_number
+
     ev = applicable_events(players, exits).filter(F.col("kind") == "transfer")
     ev = ev.join(players.select("nombre", F.col("equipo").alias("_stored")), "nombre")
-    # a player's own transfers, in order; groups are one player's events
-    w = Window.partitionBy("nombre").orderBy("_key")
-    ev = ev.withColumn("from_equipo", F.coalesce(F.lag("to_equipo").over(w), F.col("_stored")))
-    return ev.groupBy("from_equipo", "to_equipo").agg(F.count(F.lit(1)).alias("transfers"))
+    ranked = global_row_number(ev.select("nombre", "_key", "to_equipo", "_stored"), [F.col("nombre"), F.col("_key")], "_rn")
+    prev = ranked.select((F.col("_rn") + 1).alias("_rn"), F.col("nombre").alias("_prev_nombre"), F.col("to_equipo").alias("_prev_to"))
+    linked = ranked.join(prev, "_rn", "left")
+    same = F.col("_prev_nombre").isNotNull() & (F.col("_prev_nombre") == F.col("nombre"))
+    linked = linked.withColumn("from_equipo", F.when(same, F.col("_prev_to")).otherwise(F.col("_stored")))
+    return linked.groupBy("from_equipo", "to_equipo").agg(F.count(F.lit(1)).alias("transfers"))
 
 
 def duplicate_exit_events(exits: DataFrame) -> DataFrame:

@@ -62,3 +62,27 @@ def test_transfer_flows(spark, data_root, scale):
     _, flows = replay(stored, [r.asDict() for r in events.collect()])
     got = {(r["from_equipo"], r["to_equipo"]): r["transfers"] for r in exits.transfer_flows(players, events).collect()}
     assert got == dict(Counter(flows))
+
+
+def test_one_player_with_many_transfers(spark):
+    # made up for the test: one player moves 60 times, each move recorded
+    # twice, and is released after move 40; a second player moves once
+    base = dt.datetime(2025, 3, 1, 9, 0, 0)
+    events = []
+    for i in range(60):
+        day = dt.date(2025, 1, 1) + dt.timedelta(days=i)
+        for copy in range(2):
+            events.append((len(events) + 1, "hot", "transfer", f"T{i % 7}", day, base + dt.timedelta(days=i, minutes=copy)))
+    events.append((len(events) + 1, "hot", "release", None, dt.date(2025, 2, 10) + dt.timedelta(days=0), base))
+    events.append((len(events) + 1, "cold", "transfer", "T3", dt.date(2025, 1, 5), base))
+    schema = "exit_id long, nombre string, kind string, to_equipo string, effective_on date, recorded_at timestamp"
+    ev = spark.createDataFrame(events, schema).repartition(5)
+    players = spark.createDataFrame([("hot", "Home"), ("cold", "Away")], "nombre string, equipo string")
+    want_squad, want_flows = replay({"hot": "Home", "cold": "Away"}, [dict(zip(ev.columns, e)) for e in events])
+    got = {(r["from_equipo"], r["to_equipo"]): r["transfers"] for r in exits.transfer_flows(players, ev).collect()}
+    assert got == dict(Counter(want_flows))
+    assert sum(got.values()) == 41
+    numbers = spark.createDataFrame([("hot", 7), ("cold", 9)], "jugador string, dorsal int")
+    after, nums = exits.apply_squad_exits(players, numbers, ev)
+    assert {(r["nombre"], r["equipo"]) for r in after.collect()} == set(want_squad.items()) == {("cold", "T3")}
+    assert [r["jugador"] for r in nums.collect()] == ["cold"]
