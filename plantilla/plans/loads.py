@@ -48,8 +48,8 @@ def load_records(
     ``on_error='fail'`` a fatal row raises ``FatalRowsError`` and nothing is
     written; with ``'quarantine'`` fatal rows are set aside like the others.
     """
+    # one small row per batch, cheap to recompute from the input where used
     batches = typed.select(F.col(batch).cast("long").alias("batch_id")).distinct()
-    batches = materialize(batches)
     players, numbers = store.players_and_numbers(exclude_batches=batches)
     keep_cols = tuple(dict.fromkeys((batch,) + tuple(keep)))
     outcome = materialize(evaluate_load(typed, rules, players, numbers, seq=seq, keep=keep_cols))
