@@ -57,20 +57,16 @@ _SHIPPED: set[str] = set()
 
 def ship_code(spark: SparkSession) -> None:
     """Make this package importable by Python workers (for Pandas UDFs and
-    stateful Pandas functions) by adding it as a zip, as ``--py-files`` would.
+    stateful Pandas functions), as ``--py-files`` would.
 
-    Done once per application; skipped when the shared folder is not a local
-    path, where the deployment ships the package itself."""
+    Spark itself hands the archive to the executors, so the folder it is packed
+    in need not be shared.  Done once per application; skipped when the package
+    was itself deployed as an archive."""
     app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
-    base = shared_dir(spark)
-    local = base[len("file:"):] if base.startswith("file:") else base
-    if "://" in local:
-        return
     package = os.path.dirname(os.path.abspath(__file__))
-    folder = os.path.join(local, "plantilla", f"code-{uuid.uuid4().hex[:12]}")
-    os.makedirs(folder, exist_ok=True)
+    if app in _SHIPPED or not os.path.isdir(package):
+        return
+    folder = os.path.realpath(tempfile.mkdtemp(prefix="plantilla-code-"))
     archive = shutil.make_archive(os.path.join(folder, "plantilla"), "zip", os.path.dirname(package), "plantilla")
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
