@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from plantilla.session import apply_recommended_conf, run_dir, ship_code, shared_dir
 
-#: Rows per Arrow batch: texts can be long, so a batch holds few of them.
-ROWS_PER_BATCH = 1000
+#: Texts can be long, so an Arrow batch to a Python worker is bounded in rows and bytes.
+BATCHES = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
+}
 
 _KEPT: OrderedDict = OrderedDict()
 
@@ -20,9 +23,9 @@ _KEPT: OrderedDict = OrderedDict()
 def prepare(spark: SparkSession) -> None:
     """Session settings and code that the Python functions of these operators need."""
     apply_recommended_conf(spark)
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if spark.conf.get(key, None) is None:
-        spark.conf.set(key, str(ROWS_PER_BATCH))
+    for key, value in BATCHES.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     shared_dir(spark)
     ship_code(spark)
 
