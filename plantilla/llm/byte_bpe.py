@@ -37,7 +37,8 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 STRETCH = re.compile(rf"[{SPACE}]+(?![^{SPACE}])|[{SPACE}]?[^{SPACE}]+")
 
 NONE = np.int32(2**31 - 1)
-LONG = 256
+#: Pieces above this length are merged one by one, others in matrices of about ``CELLS`` ids.
+LONG, CELLS = 256, 200_000
 
 
 def read_ranks(data: bytes) -> list[bytes]:
@@ -105,7 +106,7 @@ class BytePairs:
             else:
                 by_width.setdefault(-(-len(piece) // 4) * 4, []).append(i)
         for width, members in by_width.items():
-            rows = max(1, 2_000_000 // width)
+            rows = max(1, CELLS // width)
             for k in range(0, len(members), rows):
                 part = members[k : k + rows]
                 for i, ids in zip(part, self._merge_rows([pieces[i] for i in part], width)):

@@ -27,7 +27,12 @@ def totals(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 class PieceRuns:
-    """Encodes lists of pieces; remembers up to ``limit`` distinct ones."""
+    """Encodes lists of pieces; remembers about ``limit`` distinct ones.
+
+    Common pieces turn up early, so the first ones are kept and later ones are
+    forgotten after their list.  When most of a list is new, the text has changed
+    and the memory starts afresh.
+    """
 
     def __init__(self, encode_new: Callable[[list], tuple[np.ndarray, np.ndarray]], limit: int = 300_000):
         self.encode_new, self.limit = encode_new, limit
@@ -40,20 +45,22 @@ class PieceRuns:
 
     def encode(self, pieces: list) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces in a row, and the number of ids of each piece."""
-        if len(self.index) > self.limit:
-            self.clear()
         rows = np.fromiter(map(self.index.get, pieces, repeat(-1)), np.int64, len(pieces))
+        starts, sizes, flat = self.starts, self.sizes, self.flat
         missing = np.flatnonzero(rows < 0)
         if len(missing):
-            new = list(dict.fromkeys(pieces[i] for i in missing.tolist()))
-            ids, sizes = self.encode_new(new)
-            self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(sizes) - sizes])
-            self.sizes = np.concatenate([self.sizes, sizes])
-            self.flat = np.concatenate([self.flat, ids.astype(np.uint32)])
-            self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
-            rows[missing] = np.fromiter((self.index[pieces[i]] for i in missing.tolist()), np.int64, len(missing))
-        sizes = self.sizes[rows]
-        return gather(self.flat, self.starts[rows], sizes), sizes
+            unknown = [pieces[i] for i in missing.tolist()]
+            new = dict(zip(dict.fromkeys(unknown), range(len(starts), len(starts) + len(unknown))))
+            ids, own = self.encode_new(list(new))
+            starts = np.concatenate([starts, len(flat) + np.cumsum(own) - own])
+            sizes, flat = np.concatenate([sizes, own]), np.concatenate([flat, ids.astype(np.uint32)])
+            rows[missing] = np.fromiter(map(new.__getitem__, unknown), np.int64, len(unknown))
+            if len(self.index) < self.limit:
+                self.index.update(new)
+                self.starts, self.sizes, self.flat = starts, sizes, flat
+            elif 2 * len(missing) > len(pieces):
+                self.clear()
+        return gather(flat, starts[rows], sizes[rows]), sizes[rows]
 
 
 def encode_texts(

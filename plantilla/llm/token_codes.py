@@ -93,16 +93,46 @@ class Segment:
 
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins text across white space, so
-    each distinct word goes through it once."""
+    each distinct word goes through it once.
+
+    Words are handed over many at a time, as one text with ``MARK`` between them,
+    and the ids are cut at the mark's own id."""
+
+    MARK = "|"
 
     def __init__(self, data: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
         self.tokenizer = Tokenizer.from_buffer(data)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.runs = PieceRuns(self._encode_new)
-
-    def _encode_new(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        runs = [e.ids for k in range(0, len(words), 5000) for e in self.tokenizer.encode_batch_fast(words[k : k + 5000], add_special_tokens=False)]
-        return np.array([i for run in runs for i in run], np.uint32), np.array([len(r) for r in runs])
+        self.runs = PieceRuns(self._encode_new, limit=800_000)
+        mark = self._ids([self.MARK])[0]
+        self.mark = mark[0] if len(mark) == 1 else None
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_new(self, words: list[str], together: int = 200) -> tuple[np.ndarray, np.ndarray]:
+        if self.mark is None:
+            return self._concatenated(self._ids(words))
+        apart = [i for i, word in enumerate(words) if self.MARK in word]
+        alone = set(apart)
+        # a word that holds the mark goes through by itself; its place stays empty
+        joined = ["" if i in alone else word for i, word in enumerate(words)] if alone else words
+        texts = [f" {self.MARK} ".join(joined[k : k + together]) + f" {self.MARK}" for k in range(0, len(words), together)]
+        ids = np.concatenate([np.array(run, np.uint32) for run in self._ids(texts)])
+        at = np.flatnonzero(ids == self.mark)
+        sizes = np.diff(at, prepend=-1) - 1
+        ids = np.delete(ids, at)
+        if not alone:
+            return ids, sizes
+        runs = np.split(ids, np.cumsum(sizes)[:-1])
+        for i, run in zip(apart, self._ids([words[i] for i in apart])):
+            runs[i] = run
+        return self._concatenated(runs)
+
+    @staticmethod
+    def _concatenated(runs: list) -> tuple[np.ndarray, np.ndarray]:
+        return np.concatenate([np.array(run, np.uint32) for run in runs]), np.array([len(run) for run in runs])
 
     def encode(self, texts) -> Iterator[np.ndarray]:
         return encode_texts(texts, lambda t: t.replace("\n", " ").split(" "), self.runs)

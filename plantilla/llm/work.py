@@ -3,7 +3,6 @@ joins and tables held once per Python worker."""
 
 from __future__ import annotations
 
-from collections import OrderedDict
 from collections.abc import Callable, Hashable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ BATCHES = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
 }
 
-_KEPT: OrderedDict = OrderedDict()
+_KEPT: dict = {}
 
 
 def prepare(spark: SparkSession) -> None:
@@ -68,9 +67,9 @@ def only_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def per_worker(key: Hashable, build: Callable[[], object]) -> object:
-    """``build()``, made once per Python worker and kept for its later tasks."""
+    """``build()``, made once per Python worker and kept for its later tasks until
+    another job needs the memory."""
     if key not in _KEPT:
-        while len(_KEPT) >= 3:
-            _KEPT.popitem(last=False)
+        _KEPT.clear()
         _KEPT[key] = build()
     return _KEPT[key]
