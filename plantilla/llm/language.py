@@ -66,7 +66,7 @@ class LanguageModel:
 class TextScorer:
     """Scores texts; remembers up to ``limit`` unseen words."""
 
-    def __init__(self, model: LanguageModel, limit: int = 200_000):
+    def __init__(self, model: LanguageModel, limit: int = 60_000):
         self.model, self.limit = model, limit
         self.clear()
 
@@ -96,7 +96,7 @@ class TextScorer:
         return [(self.model.languages[b], float(s)) if n else (UNKNOWN, 0.0) for b, s, n in zip(best, share, counts)]
 
 
-def learn(labelled: DataFrame, key: str, text: str, lang: str, texts_per_language: int = 5000, most_terms: int = 150_000) -> LanguageModel:
+def learn(labelled: DataFrame, key: str, text: str, lang: str, texts_per_language: int = 5000, most_terms: int = 80_000) -> LanguageModel:
     """A model from texts with a language; at most ``most_terms`` words and as many n-grams are kept."""
 
     @F.pandas_udf("array<string>")

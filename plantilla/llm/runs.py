@@ -64,7 +64,7 @@ class PieceRuns:
 
 
 def encode_texts(
-    texts: Iterable[str | None], split: Callable[[str], list], runs: PieceRuns, at_once: int = 400_000
+    texts: Iterable[str | None], split: Callable[[str], list], runs: PieceRuns, at_once: int = 250_000
 ) -> Iterator[np.ndarray]:
     """Ids of each text, in order.  Texts are taken together until they have
     ``at_once`` pieces, which bounds memory whatever their number."""
