@@ -15,11 +15,13 @@ text when nothing was labelled.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,31 @@ def words(text: str | None) -> list[str]:
     return LETTERS.findall(text.lower()) if text else []
 
 
+def grams(word: str, size: int) -> list[str]:
+    """The n-grams of a word with a blank at either end."""
+    padded = f" {word} "
+    return [padded[i : i + size] for i in range(len(padded) - size + 1)]
+
+
+def count_grams(batches: Iterator[pa.RecordBatch], most: int = 200_000) -> Iterator[pa.RecordBatch]:
+    """N-grams of counted words; a task holds about ``most`` at once."""
+    seen: dict[tuple[str, str], int] = defaultdict(int)
+
+    def flush() -> pa.RecordBatch:
+        langs, terms = zip(*seen) if seen else ((), ())
+        return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(terms, pa.string()), pa.array(list(seen.values()), pa.int64())], ["lang", "term", "n"])
+
+    for batch in batches:
+        for lang, word, n in zip(*(column.to_pylist() for column in batch.columns)):
+            for size in range(1, LONGEST_GRAM + 1):
+                for gram in grams(word, size):
+                    seen[lang, gram] += n
+            if len(seen) > most:
+                yield flush()
+                seen.clear()
+    yield flush()
+
+
 class LanguageModel:
     """Log frequencies of words and n-grams, one column per language."""
 
@@ -55,9 +82,8 @@ class LanguageModel:
 
     def unseen(self, word: str) -> np.ndarray:
         index, table = self.grams
-        padded = f" {word} "
-        for size in range(min(LONGEST_GRAM, len(padded)), 0, -1):
-            rows = [index[g] for i in range(len(padded) - size + 1) if (g := padded[i : i + size]) in index]
+        for size in range(LONGEST_GRAM, 0, -1):
+            rows = [index[gram] for gram in grams(word, size) if gram in index]
             if rows:
                 return table[rows].mean(0)
         return np.zeros(len(self.languages), np.float32)
@@ -108,15 +134,7 @@ def learn(labelled: DataFrame, key: str, text: str, lang: str, texts_per_languag
         sample.select(F.col(lang).alias("lang"), F.explode(split(F.coalesce(text, F.lit("")))).alias("term")).groupBy("lang", "term").agg(F.count(F.lit(1)).alias("n")),
         "language-words",
     )
-    padded = F.concat(F.lit(" "), F.col("term"), F.lit(" "))
-    starts = lambda size: F.sequence(F.lit(1), F.length(padded) - size + 1)
-    grams = F.flatten(
-        F.array(*[
-            F.when(F.length(padded) >= size, F.transform(starts(size), lambda i, size=size: F.substring(padded, i, F.lit(size)))).otherwise(F.array())
-            for size in range(1, LONGEST_GRAM + 1)
-        ])
-    )
-    gram_counts = counts.select("lang", "n", F.explode(grams).alias("term")).groupBy("lang", "term").agg(F.sum("n").alias("n"))
+    gram_counts = counts.select("lang", "term", "n").mapInArrow(count_grams, "lang string, term string, n long").groupBy("lang", "term").agg(F.sum("n").alias("n"))
     commonest = lambda table: table.filter("n > 1").orderBy(F.desc("n"), "term", "lang").limit(most_terms).toPandas()
     languages = sorted(r[0] for r in counts.select("lang").distinct().collect())
     return LanguageModel(languages, commonest(counts), commonest(gram_counts))

@@ -13,7 +13,7 @@ from plantilla.session import apply_recommended_conf, run_dir, ship_code, shared
 #: Texts can be long, so an Arrow batch to a Python worker is bounded in rows and bytes.
 BATCHES = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
 }
 
 _KEPT: dict = {}
