@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from plantilla.schema import DECIMAL, DECIMAL_BOUND
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
-_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_INT_TEXT = r"^[+-]?[0-9]+\z"
+_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Day-first dates with one or two digit day and month and a four-digit year.
-_DAY_FIRST = [r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$", r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})$"]
-_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+_DAY_FIRST = [r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z", r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})\z", r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})\z"]
+_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
 
 
 def _failed(text: Column, value: Column) -> Column:

@@ -42,7 +42,7 @@ def roster_lines(players: DataFrame, numbers: DataFrame) -> DataFrame:
 
 def number_sorted_lines(df: DataFrame, order) -> DataFrame:
     """``(line_no, text)`` with lines numbered from 1 in ``order``."""
-    return global_row_number(df, order, "line_no").select("line_no", "text")
+    return global_row_number(df, order, "line_no").select(F.col("line_no").cast("int"), "text")
 
 
 def distinct_teams(players: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.functions import pandas_udf
 
 from plantilla.operators.ordered import ROWS_PER_BUCKET, arrival_splits, running_max_before
 from plantilla.schema import RECORD_FIELDS
-from plantilla.session import ship_code
+from plantilla.session import materialize, ship_code
 
 
 def out_of_order_arrivals(feed: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
@@ -66,9 +66,9 @@ def distinct_records(feed: DataFrame) -> DataFrame:
     return both.filter(F.col("arrival_id") == F.col("first_arrival_id")).select("arrival_id", *RECORD_FIELDS)
 
 
-_DAY_FIRST = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-_DAY_FIRST_DASH = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
-_ISO_LOOSE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+_DAY_FIRST = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+_DAY_FIRST_DASH = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}\z"
+_ISO_LOOSE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def _date_of(text: F.Column, sep: str, day_first: bool) -> F.Column:
@@ -110,3 +110,17 @@ def name_variant_collisions(feed: DataFrame, players: DataFrame) -> DataFrame:
     keyed = names.withColumn("name_key", name_key("nombre"))
     counts = keyed.groupBy("name_key").agg(F.count(F.lit(1)).alias("variants")).filter(F.col("variants") > 1)
     return keyed.join(counts, "name_key").select("nombre", "name_key", "variants")
+
+
+def late_delivery_lag(feed: DataFrame) -> DataFrame:
+    """Per delivery batch: the spread of its receive stamps, and the share of its
+    rows received after a later batch had begun."""
+    rows = feed.select("batch_no", "received_at")
+    micros = F.unix_micros("received_at")
+    batches = rows.groupBy("batch_no").agg(F.min(micros).alias("_begin"), F.max(micros).alias("_end"))
+    # the earliest beginning among later batches is the greatest one seen backwards
+    backwards = materialize(batches.withColumn("_back", -F.col("batch_no")).withColumn("_early", -F.col("_begin")))
+    later = running_max_before(backwards, "_back", "_early", "_next", arrival_splits(backwards, "_back"))
+    spans = later.select("batch_no", (F.col("_end") - F.col("_begin")).alias("spread_us"), (-F.col("_next")).alias("_next"))
+    late = F.coalesce(micros > F.col("_next"), F.lit(False)).cast("int")
+    return rows.join(spans, "batch_no").groupBy("batch_no", "spread_us").agg(F.avg(late).alias("late_share")).select("batch_no", "spread_us", "late_share")

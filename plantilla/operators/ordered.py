@@ -110,7 +110,7 @@ def global_row_number(df: DataFrame, order: Sequence[str | Column], out: str) ->
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0))).drop("_size")
     numbered = placed.join(F.broadcast(offsets), "_part")
-    return numbered.withColumn(out, (F.col("_offset") + F.col("_pos") + 1).cast("int")).drop("_part", "_pos", "_offset")
+    return numbered.withColumn(out, (F.col("_offset") + F.col("_pos") + 1)).drop("_part", "_pos", "_offset")
 
 
 def running_max_before(df: DataFrame, order: str, value: str, out: str, splits: list[float]) -> DataFrame:

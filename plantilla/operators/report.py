@@ -76,7 +76,7 @@ def rank_by_value(groups: DataFrame, value: str, tie_break: str, out: str = "lin
     The ranking is distributed: there is one group per team, which grows with
     the data, so no single task sorts them all.
     """
-    return global_row_number(groups, [F.col(value).desc(), F.col(tie_break).asc()], out)
+    return global_row_number(groups, [F.col(value).desc(), F.col(tie_break).asc()], out).withColumn(out, F.col(out).cast("int"))
 
 
 def foot_month_stats(players: DataFrame, dia) -> DataFrame:
@@ -211,4 +211,4 @@ def report_lines(report: DataFrame, gate: DataFrame) -> DataFrame:
     fixed_df = spark.createDataFrame(fixed, "_block int, _sub string, _pos int, _tail int, text string")
     fixed_df = fixed_df.join(F.broadcast(gate.filter(F.col("qty") > 0).select(F.lit(1).alias("_g"))), how="left_semi")
     both = data.unionByName(fixed_df)
-    return global_row_number(both, ["_block", "_tail", "_sub", "_pos"], "line_no").select("line_no", "text")
+    return global_row_number(both, ["_block", "_tail", "_sub", "_pos"], "line_no").select(F.col("line_no").cast("int"), "text")

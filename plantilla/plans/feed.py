@@ -139,3 +139,7 @@ def approx_distinct_names_per_team(spark: SparkSession, folder: str) -> DataFram
 
 def approx_top_previous_clubs(spark: SparkSession, folder: str) -> DataFrame:
     return estimate.top_previous_clubs(tables.feed(spark, folder))
+
+
+def late_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_ops.late_delivery_lag(tables.feed(spark, folder))

@@ -3,6 +3,8 @@ write the squad, the quarantine and the per-row outcome."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +27,17 @@ class FatalRowsError(RuntimeError):
 
 def new_store(spark: SparkSession, folder: str, name: str) -> SquadStore:
     """A fresh store holding the stored squad of ``folder``."""
+    return open_store(spark, run_dir(spark, name), folder)
+
+
+def open_store(spark: SparkSession, root: str, folder: str | None = None) -> SquadStore:
+    """The squad kept at ``root``, as earlier sessions left it.  A store that does
+    not exist yet begins with the stored squad of ``folder``, or empty."""
     apply_recommended_conf(spark)
-    store = SquadStore(spark, run_dir(spark, name))
-    players, numbers = tables.squad(spark, folder)
-    store.rewrite(combined_squad(players, numbers))
+    store = SquadStore(spark, root)
+    if folder is not None and not store.exists():
+        players, numbers = tables.squad(spark, folder)
+        store.rewrite(combined_squad(players, numbers))
     return store
 
 
@@ -40,17 +49,19 @@ def load_records(
     batch: str = "batch_no",
     keep: tuple[str, ...] = (),
     on_error: str = "quarantine",
+    source: str = "feed",
 ) -> DataFrame:
     """Load typed records onto ``store`` and return the per-row outcome.
 
-    The state read leaves out the store's own rows of the batches being loaded,
-    so re-running a batch gives the same numbers and replaces its output.  With
+    A batch is known by ``source`` and its number.  The state read leaves out the
+    store's own rows of the batches being loaded, so re-running a batch gives the
+    same numbers and replaces its output, and nothing else.  With
     ``on_error='fail'`` a fatal row raises ``FatalRowsError`` and nothing is
     written; with ``'quarantine'`` fatal rows are set aside like the others.
     """
     # one small row per batch, cheap to recompute from the input where used
     batches = typed.select(F.col(batch).cast("long").alias("batch_id")).distinct()
-    players, numbers = store.players_and_numbers(exclude_batches=batches)
+    players, numbers = store.players_and_numbers(but=(source, batches))
     keep_cols = tuple(dict.fromkeys((batch,) + tuple(keep)))
     outcome = materialize(evaluate_load(typed, rules, players, numbers, seq=seq, keep=keep_cols))
     if on_error == "fail":
@@ -60,11 +71,7 @@ def load_records(
     accepted = outcome.filter(F.col("reason").isNull()).select(seq, "dorsal")
     details = typed.select(seq, *PLAYER_FIELDS, F.col(batch).cast("long").alias("batch_id"))
     rows = details.join(accepted, seq, "inner").select(*STORE_SCHEMA.fieldNames())
-    store.write_squad_rows(rows)
-    rejected = outcome.filter(F.col("reason").isNotNull()).withColumn("batch_id", F.col(batch).cast("long"))
-    store.write_quarantine(rejected)
-    store.write_outcome(outcome.withColumn("batch_id", F.col(batch).cast("long")))
-    store.commit(batches)
+    store.write_load(source, batches, rows, outcome.withColumn("batch_id", F.col(batch).cast("long")))
     return outcome
 
 
@@ -72,9 +79,10 @@ def typed_feed(spark: SparkSession, folder: str) -> DataFrame:
     return coerce_types(tables.raw_records(tables.feed(spark, folder)))
 
 
-def load_players(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the whole signing feed onto the stored squad, quarantining bad rows."""
-    store = new_store(spark, folder, "load")
+def load_players(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load the whole signing feed onto the stored squad, quarantining bad rows.
+    The squad stays at ``root`` for later sessions (``open_store``) when given."""
+    store = open_store(spark, root, folder) if root else new_store(spark, folder, "load")
     out = load_records(store, typed_feed(spark, folder), tables.rules(spark, folder))
     return out.select(*LOAD_RESULT_COLUMNS)
 
@@ -105,7 +113,7 @@ def load_batches(
     run restarts where it stopped; ``max_batches`` bounds one run.  Returns the
     number of batches loaded."""
     typed = materialize(typed)
-    done = store.committed_batches().select("batch_id")
+    done = store.loads().filter(F.col("source") == "feed").select("batch_id")
     pending = typed.select(F.col(batch).cast("long").alias("batch_id")).distinct().join(done, "batch_id", "left_anti")
     # the batch numbers drive the loop: one small row per delivery
     todo = [r.batch_id for r in pending.orderBy("batch_id").collect()]
@@ -182,12 +190,9 @@ def import_players_csv(spark: SparkSession, files_folder: str, folder: str, on_e
     store = new_store(spark, folder, "import")
     records = read_players_csv(spark, files_folder)
     ordered = global_row_number(records, ["file_name", "line_no"], "_seq").withColumn("_seq", F.col("_seq").cast("long"))
-    typed = coerce_types(ordered).withColumn("_load", F.lit(import_batch_id(store)))
-    out = load_records(store, typed, tables.rules(spark, folder), seq="_seq", batch="_load", keep=("file_name", "line_no"), on_error=on_error)
+    typed = coerce_types(ordered).withColumn("_load", F.lit(0).cast("long"))
+    out = load_records(
+        store, typed, tables.rules(spark, folder), seq="_seq", batch="_load", keep=("file_name", "line_no"), on_error=on_error,
+        source=f"import {uuid.uuid4().hex}",
+    )
     return out.select("file_name", "line_no", "nombre", "equipo", "dorsal", "reason", "fatal")
-
-
-def import_batch_id(store: SquadStore) -> int:
-    """A batch number above every batch in the store."""
-    top = store.squad().agg(F.max("batch_id")).first()[0]
-    return int(top or 0) + 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantilla.operators import audit, estimate, exits, report
+from plantilla.operators import audit, estimate, exits, planning, report
 from plantilla.operators.allocate import next_free_numbers as _next_free
 from plantilla.plans import REPORT_DAY
 from plantilla.sources import tables
@@ -195,3 +195,15 @@ def market_value_model(spark: SparkSession, folder: str) -> DataFrame:
     fitted = value_model.fit_value_model(rows.filter(F.col("valor").isNotNull()))
     missing = rows.filter(F.col("valor").isNull())
     return fitted.estimate(missing).select("source", "arrival_id", "nombre", "equipo", "posicion", "edad", "altura", "valor_estimado")
+
+
+def position_depth_by_team(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.position_depth_by_team(*_squad(spark, folder), tables.rules(spark, folder))
+
+
+def value_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.value_by_age_band(_squad(spark, folder)[0], tables.rules(spark, folder))
+
+
+def previous_club_to_team_flows(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.previous_club_to_team_flows(_squad(spark, folder)[0])

@@ -27,12 +27,15 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run), a fresh folder is made and set
-    as the checkpoint folder so that ``DataFrame.checkpoint`` works.
+    When a local session names none, a fresh folder is made and set as the
+    checkpoint folder so that ``DataFrame.checkpoint`` works.  On a cluster, whose
+    machines could not share such a folder, that is an error.
     """
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
+        if not sc.master.split("[")[0] == "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         base = tempfile.mkdtemp(prefix="plantilla-run-")
         spark.conf.set("spark.checkpoint.dir", base)
     if not sc.getCheckpointDir():

@@ -2,19 +2,27 @@
 batch, partitioned by batch, with a quarantine of rejected rows, the outcome of
 every loaded row and a log of completed batches.
 
-A load overwrites only its own batch partitions (dynamic partition overwrite),
-so re-running a batch replaces its output and nothing else.  A rewrite of the
-whole squad (after releases and transfers) goes to a new version folder; the
-current version is the highest one whose write completed.
+Loads only ever add files.  Every load writes under an id of its own and then
+records which batches of which source it has loaded.  A reader sees, for each
+batch of a source, the rows of its latest recorded load, and always the rows the
+store began with.  So a re-run replaces a batch's earlier output even if it now
+accepts nothing, a load that stopped half-way leaves no trace, and equal batch
+numbers from different sources never meet.  A rewrite of the whole squad (after
+releases and transfers) goes to a new version folder; the current version is the
+highest one whose write completed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantilla.schema import PLAYER_FIELDS, STORE_SCHEMA
 
+#: Load id of the rows that a store begins with.
+STORED = "stored"
 
 class SquadStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -43,6 +51,9 @@ class SquadStore:
                 found.append(int(name[len("squad-v"):]))
         return sorted(found)
 
+    def exists(self) -> bool:
+        return bool(self._versions())
+
     @property
     def squad_path(self) -> str:
         versions = self._versions()
@@ -61,33 +72,52 @@ class SquadStore:
         return f"{self.root}/commits"
 
     # reading ---------------------------------------------------------------
-    def squad(self, exclude_batches: DataFrame | None = None) -> DataFrame:
-        """The combined table; without the rows of ``exclude_batches`` (a
-        ``batch_id`` column) when given, so a batch can be re-run."""
+    def loads(self) -> DataFrame:
+        """The latest load of every batch: ``source, batch_id, load_id, committed_at``."""
+        if not self._exists(self.commits_path):
+            return self.spark.createDataFrame([], "source string, batch_id bigint, load_id string, committed_at timestamp")
+        latest = F.max(F.struct("committed_at", "load_id")).alias("_last")
+        done = self.spark.read.parquet(self.commits_path).groupBy("source", "batch_id").agg(latest)
+        return done.select("source", "batch_id", "_last.load_id", "_last.committed_at")
+
+    def _visible(self, rows: DataFrame, but: tuple[str, DataFrame] | None = None) -> DataFrame:
+        """Rows of the latest loads and those the store began with; without the
+        batches ``but`` names as ``(source, batches)``, so that they can be re-run."""
+        loads = self.loads()
+        if but is not None:
+            source, batches = but
+            again = batches.select("batch_id").distinct().withColumn("source", F.lit(source))
+            loads = loads.join(again, ["source", "batch_id"], "left_anti")
+        current = loads.select("load_id", "batch_id", F.lit(True).alias("_current"))
+        return rows.join(current, ["load_id", "batch_id"], "left").filter(F.col("_current") | (F.col("load_id") == STORED)).drop("_current")
+
+    def rows(self, but: tuple[str, DataFrame] | None = None) -> DataFrame:
+        """The combined table with the load that each row came from."""
+        schema = f"{self._ddl(STORE_SCHEMA)}, load_id string"
         if not self._versions():
-            df = self.spark.createDataFrame([], STORE_SCHEMA)
-        else:
-            df = self.spark.read.schema(STORE_SCHEMA).parquet(self.squad_path)
-        if exclude_batches is not None:
-            df = df.join(exclude_batches.select("batch_id").distinct(), "batch_id", "left_anti")
-        return df.select(*STORE_SCHEMA.fieldNames())
-
-    def players_and_numbers(self, exclude_batches: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-        sq = self.squad(exclude_batches)
-        players = sq.select(*PLAYER_FIELDS, "batch_id").dropDuplicates(["nombre"])
+            return self.spark.createDataFrame([], schema)
+        return self._visible(self.spark.read.schema(schema).parquet(self.squad_path), but)
+
+    @staticmethod
+    def _ddl(schema) -> str:
+        return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+
+    def squad(self, but: tuple[str, DataFrame] | None = None) -> DataFrame:
+        """The combined table of players and their numbers."""
+        return self.rows(but).select(*STORE_SCHEMA.fieldNames())
+
+    def players_and_numbers(self, but: tuple[str, DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
+        sq = self.rows(but)
+        players = sq.select(*PLAYER_FIELDS, "batch_id", "load_id").dropDuplicates(["nombre"])
         numbers = sq.filter(F.col("dorsal").isNotNull()).select(F.col("nombre").alias("jugador"), "dorsal")
         return players, numbers
 
-    def committed_batches(self) -> DataFrame:
-        if not self._exists(self.commits_path):
-            return self.spark.createDataFrame([], "batch_id bigint, committed_at timestamp")
-        return self.spark.read.parquet(self.commits_path)
-
     def outcomes(self) -> DataFrame:
-        return self.spark.read.parquet(self.outcome_path)
+        """What became of every row of the latest loads."""
+        return self._visible(self.spark.read.option("mergeSchema", "true").parquet(self.outcome_path))
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self.quarantine_path)
+        return self._visible(self.spark.read.option("mergeSchema", "true").parquet(self.quarantine_path))
 
     # writing ---------------------------------------------------------------
     @staticmethod
@@ -96,29 +126,19 @@ class SquadStore:
         gets few files; adaptive execution still splits a batch that is large."""
         return df.hint("rebalance", "batch_id")
 
-    def _write_partitions(self, df: DataFrame, path: str) -> None:
-        (
-            self._by_batch(df)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
-
-    def write_squad_rows(self, rows: DataFrame) -> None:
-        """Replace the squad partitions of the batches in ``rows``."""
-        self._write_partitions(rows.select(*STORE_SCHEMA.fieldNames()), self.squad_path)
-
-    def write_quarantine(self, rows: DataFrame) -> None:
-        self._write_partitions(rows, self.quarantine_path)
-
-    def write_outcome(self, rows: DataFrame) -> None:
-        self._write_partitions(rows, self.outcome_path)
+    def _add(self, df: DataFrame, load_id: str, path: str) -> None:
+        rows = df.withColumn("load_id", F.lit(load_id))
+        self._by_batch(rows).write.mode("append").partitionBy("batch_id").parquet(path)
 
-    def commit(self, batches: DataFrame) -> None:
-        """Record batches whose writes completed."""
-        done = batches.select(F.col("batch_id").cast("long")).distinct().withColumn("committed_at", F.current_timestamp())
-        done.write.mode("append").parquet(self.commits_path)
+    def write_load(self, source: str, batches: DataFrame, accepted: DataFrame, outcome: DataFrame) -> None:
+        """Add a load's accepted players and the outcome of its rows, then make
+        them current for all its ``batches``, also those that accept nothing."""
+        load_id = uuid.uuid4().hex
+        self._add(accepted.select(*STORE_SCHEMA.fieldNames()), load_id, self.squad_path)
+        self._add(outcome.filter(F.col("reason").isNotNull()), load_id, self.quarantine_path)
+        self._add(outcome, load_id, self.outcome_path)
+        done = batches.select(F.lit(source).alias("source"), F.col("batch_id").cast("long"), F.lit(load_id).alias("load_id")).distinct()
+        done.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(self.commits_path)
 
     def rewrite(self, squad_rows: DataFrame) -> None:
         """Write a whole new version of the squad (the input must not depend on
@@ -127,16 +147,17 @@ class SquadStore:
         versions = self._versions()
         nxt = (versions[-1] + 1) if versions else 1
         path = f"{self.root}/squad-v{nxt:05d}"
-        rows = self._by_batch(squad_rows.select(*STORE_SCHEMA.fieldNames()))
-        rows.write.mode("overwrite").partitionBy("batch_id").parquet(path)
+        rows = squad_rows if "load_id" in squad_rows.columns else squad_rows.withColumn("load_id", F.lit(STORED))
+        self._by_batch(rows.select(*STORE_SCHEMA.fieldNames(), "load_id")).write.partitionBy("batch_id").parquet(path)
 
 
 def combined_squad(players: DataFrame, numbers: DataFrame) -> DataFrame:
     """Players with their distinct number rows; a player without one gets a
     single row with NULL ``dorsal``.  Number rows naming nobody are left out."""
     nums = numbers.select(F.col("jugador").alias("nombre"), "dorsal").distinct()
-    p = players.select(*PLAYER_FIELDS, F.col("batch_id").cast("long").alias("batch_id"))
-    return p.join(nums, "nombre", "left").select(*STORE_SCHEMA.fieldNames())
+    load = F.col("load_id") if "load_id" in players.columns else F.lit(STORED)
+    p = players.select(*PLAYER_FIELDS, F.col("batch_id").cast("long").alias("batch_id"), load.alias("load_id"))
+    return p.join(nums, "nombre", "left").select(*STORE_SCHEMA.fieldNames(), "load_id")
 
 
 def store_combined_squad(store: SquadStore, players: DataFrame, numbers: DataFrame) -> DataFrame:

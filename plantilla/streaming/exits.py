@@ -9,30 +9,45 @@ from pyspark.sql.streaming import StreamingQuery
 from plantilla.operators.exits import apply_squad_exits
 from plantilla.session import materialize
 from plantilla.sources.store import SquadStore, combined_squad
+from plantilla.streaming.feed import _path_exists, micro_batch, write_micro_batch
 
 
-def start_apply_exits(
-    stream: DataFrame, base_players: DataFrame, base_numbers: DataFrame, store: SquadStore, checkpoint: str,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Apply each micro-batch of exit events to ``store``.
+def start_apply_exits(stream: DataFrame, store: SquadStore, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Apply each micro-batch of exit events to the players they name; all other
+    players stay as they are, whenever they were loaded.
 
-    Events are logged per micro-batch; the squad is then derived from the
-    squad as first stored and every event logged so far, so late-recorded
-    events that take effect earlier land in effective order and the final state
-    does not depend on batch boundaries."""
-    log = f"{store.root}/exit_log"
+    An event may be recorded after later ones have been applied.  So a player is
+    kept as they stood before their first event, with the log of events since, and
+    is derived anew from both; the result does not depend on batch boundaries.
+    """
+    log, before = f"{store.root}/exit_log", f"{store.root}/before_exits"
 
     def handle(batch: DataFrame, epoch: int) -> None:
         if batch.isEmpty():
             return
-        spark = batch.sparkSession
-        batch.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("epoch").parquet(log)
-        events = spark.read.parquet(log).filter(F.col("epoch") <= epoch).drop("epoch")
-        players, numbers = apply_squad_exits(base_players, base_numbers, events)
-        store.rewrite(materialize(combined_squad(players, numbers)))
+        spark, name = batch.sparkSession, micro_batch(batch, epoch)
+        write_micro_batch(batch.withColumn("applied", F.current_timestamp()), name, log)
+        events = materialize(spark.read.parquet(log))
+        own = events.filter(F.col("micro_batch") == name)
+        named = own.select("nombre").filter("nombre IS NOT NULL").distinct()
+        now = materialize(store.rows())
+        part = f"{before}/micro_batch={name.replace(' ', '-')}"
+        if not _path_exists(spark, part):
+            fresh = now.join(named, "nombre", "left_semi")
+            if _path_exists(spark, before):
+                # moved players are not fresh: they come from a load that is already kept
+                fresh = fresh.join(spark.read.parquet(before).select("nombre", "load_id", "batch_id"), ["nombre", "load_id", "batch_id"], "left_anti")
+            start = own.agg(F.min("applied")).first()[0]
+            fresh.withColumn("since", F.lit(start)).write.parquet(part)
+        kept = spark.read.parquet(before).join(named, "nombre", "left_semi")
+        latest = kept.groupBy("nombre").agg(F.max("since").alias("since"))
+        kept = materialize(kept.join(latest, ["nombre", "since"]))
+        players = kept.drop("dorsal", "micro_batch").dropDuplicates(["nombre"])
+        numbers = kept.filter("dorsal IS NOT NULL").select(F.col("nombre").alias("jugador"), "dorsal")
+        due = events.join(latest, "nombre").filter(F.col("applied") >= F.col("since")).select(*batch.columns)
+        after, held = apply_squad_exits(players, numbers, due)
+        others = now.join(named, "nombre", "left_anti")
+        store.rewrite(materialize(others.unionByName(combined_squad(after, held))))
 
     writer = stream.writeStream.queryName("apply_exits").option("checkpointLocation", checkpoint).foreachBatch(handle)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

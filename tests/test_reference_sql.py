@@ -45,6 +45,10 @@ JOBS = {
     "feed_date_format_audit": feed.feed_date_format_audit,
     "coerce_types": feed.coerce_types,
     "drop_non_positive": feed.drop_non_positive,
+    "late_delivery_lag": feed.late_delivery_lag,
+    "position_depth_by_team": stored.position_depth_by_team,
+    "value_by_age_band": stored.value_by_age_band,
+    "previous_club_to_team_flows": stored.previous_club_to_team_flows,
 }
 
 
