@@ -14,7 +14,7 @@ from plantilla.operators.validate import coerce_types
 from plantilla.schema import LOAD_RESULT_COLUMNS, PLAYER_FIELDS, STORE_SCHEMA
 from plantilla.session import apply_recommended_conf, materialize, run_dir
 from plantilla.sources import tables
-from plantilla.sources.store import SquadStore, combined_squad
+from plantilla.sources.store import SquadStore, combined_squad, split_squad
 
 
 class FatalRowsError(RuntimeError):
@@ -41,6 +41,14 @@ def open_store(spark: SparkSession, root: str, folder: str | None = None) -> Squ
     return store
 
 
+def concerned(squad: DataFrame, typed: DataFrame) -> DataFrame:
+    """The stored rows that records can meet: those of their names and of their teams."""
+    named = typed.select("nombre", F.lit(True).alias("_named")).filter("nombre IS NOT NULL").distinct()
+    teams = typed.select("equipo", F.lit(True).alias("_team")).filter("equipo IS NOT NULL").distinct()
+    met = squad.join(named, "nombre", "left").join(teams, "equipo", "left")
+    return met.filter(F.col("_named") | F.col("_team")).select(*squad.columns)
+
+
 def load_records(
     store: SquadStore,
     typed: DataFrame,
@@ -61,7 +69,8 @@ def load_records(
     """
     # one small row per batch, cheap to recompute from the input where used
     batches = typed.select(F.col(batch).cast("long").alias("batch_id")).distinct()
-    players, numbers = store.players_and_numbers(but=(source, batches))
+    # of the squad, only the batch's own names and teams matter; they are read once
+    players, numbers = split_squad(materialize(concerned(store.rows(but=(source, batches)), typed)))
     keep_cols = tuple(dict.fromkeys((batch,) + tuple(keep)))
     outcome = materialize(evaluate_load(typed, rules, players, numbers, seq=seq, keep=keep_cols))
     if on_error == "fail":

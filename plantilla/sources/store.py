@@ -107,10 +107,7 @@ class SquadStore:
         return self.rows(but).select(*STORE_SCHEMA.fieldNames())
 
     def players_and_numbers(self, but: tuple[str, DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
-        sq = self.rows(but)
-        players = sq.select(*PLAYER_FIELDS, "batch_id", "load_id").dropDuplicates(["nombre"])
-        numbers = sq.filter(F.col("dorsal").isNotNull()).select(F.col("nombre").alias("jugador"), "dorsal")
-        return players, numbers
+        return split_squad(self.rows(but))
 
     def outcomes(self) -> DataFrame:
         """What became of every row of the latest loads."""
@@ -151,6 +148,13 @@ class SquadStore:
         self._by_batch(rows.select(*STORE_SCHEMA.fieldNames(), "load_id")).write.partitionBy("batch_id").parquet(path)
 
 
+def split_squad(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The combined table as players and number rows."""
+    players = rows.select(*PLAYER_FIELDS, "batch_id", "load_id").dropDuplicates(["nombre"])
+    numbers = rows.filter(F.col("dorsal").isNotNull()).select(F.col("nombre").alias("jugador"), "dorsal")
+    return players, numbers
+
+
 def combined_squad(players: DataFrame, numbers: DataFrame) -> DataFrame:
     """Players with their distinct number rows; a player without one gets a
     single row with NULL ``dorsal``.  Number rows naming nobody are left out."""
