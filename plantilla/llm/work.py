@@ -58,7 +58,7 @@ def join_hot(left: DataFrame, right: DataFrame, key: str, how: str = "inner") ->
 
 
 def only_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``(_id, _row)`` stands in ``kept``; a row that
+    """The rows of ``docs`` whose hash ``_row`` stands in ``kept``; a row that
     is repeated in every column comes back once.  Keeps the columns of ``docs``."""
     marked = docs.withColumn("_row", row_key(docs))
     return (

@@ -16,9 +16,9 @@ def check(docs, found):
     groups = defaultdict(list)
     for r in docs.collect():
         groups[(r["text"] or "").encode().lower()].append(r["doc_id"])
-    want = sorted((min(ids, key=lambda i: (i is not None, i)) is None and -1 or 0, len(ids), max((i for i in ids if i is not None), default=-1)) for ids in groups.values())
-    got = [(r["group_size"], r["keep_id"] if r["keep_id"] is not None else -1) for r in found if r["kept"]]
-    assert sorted(got) == sorted((n, keep) for _, n, keep in want)
+    largest = lambda ids: max((i for i in ids if i is not None), default=-1)
+    want = sorted((len(ids), largest(ids)) for ids in groups.values())
+    assert sorted((r["group_size"], largest([r["keep_id"]])) for r in found if r["kept"]) == want
     assert len(found) == docs.count()
 
 
