@@ -17,7 +17,6 @@ from plantilla.functions.rounding import rounded_max, rounded_mean
 from plantilla.operators.ordered import global_row_number
 
 MEASURES = ["qty", "prom_edad", "prom_altura", "valor_maximo"]
-REPORT_COLUMNS = ["seccion", "variable", "fecha", "qty", "prom_edad", "prom_altura", "valor_maximo", "linea"]
 
 
 def _check_day(dia) -> dt.date:
@@ -62,94 +61,99 @@ def group_profile(df: DataFrame, keys: list[str], date_col: str | None = "fecha"
     return _complete(df.groupBy(*keys).agg(*aggs))
 
 
-def number_within_group(groups: DataFrame, group: str, order: str, out: str = "linea") -> DataFrame:
+def number_within_group(groups: DataFrame, group: list[str], order: str, out: str = "linea") -> DataFrame:
     """Number rows from 1 within each ``group`` by ascending ``order``.
 
     Applied to aggregated report groups only: at most one row per month per foot.
     """
-    return groups.withColumn(out, F.row_number().over(Window.partitionBy(group).orderBy(order)).cast("int"))
+    return groups.withColumn(out, F.row_number().over(Window.partitionBy(*group).orderBy(order)).cast("int"))
 
 
 def rank_by_value(groups: DataFrame, value: str, tie_break: str, out: str = "linea") -> DataFrame:
-    """Number rows from 1 by ``value`` descending, ties by ``tie_break`` ascending.
+    """Number the rows of each ``dia`` from 1 by ``value`` descending, ties by
+    ``tie_break`` ascending.
 
     The ranking is distributed: there is one group per team, which grows with
     the data, so no single task sorts them all.
     """
-    return global_row_number(groups, [F.col(value).desc(), F.col(tie_break).asc()], out).withColumn(out, F.col(out).cast("int"))
+    ranked = global_row_number(groups, [F.col("dia"), F.col(value).desc(), F.col(tie_break).asc()], "_place")
+    firsts = ranked.groupBy("dia").agg(F.min("_place").alias("_first"))
+    return ranked.join(firsts, "dia").withColumn(out, (F.col("_place") - F.col("_first") + 1).cast("int")).drop("_place", "_first")
+
+
+def _for_each_day(players: DataFrame, days: list[dt.date], inclusive: bool = True) -> DataFrame:
+    """Players once for every cut-off date ``dia`` that their signing date meets."""
+    signed = signed_since(players, min(days), inclusive)
+    meets = lambda day: F.col("fichado") >= day if inclusive else F.col("fichado") > day
+    return signed.withColumn("dia", F.explode(F.filter(F.array(*[F.lit(d) for d in days]), meets)))
+
+
+def _foot_months(players: DataFrame, days: list[dt.date]) -> DataFrame:
+    rows = _for_each_day(players, days).filter(F.col("pie").isNotNull() & F.col("valor").isNotNull())
+    rows = rows.withColumn("mes_fichaje", F.date_format("fichado", "yyyy-MM"))
+    groups = group_profile(rows, ["dia", "pie", "mes_fichaje"], date_col=None)
+    return number_within_group(groups, ["dia", "pie"], "mes_fichaje")
+
+
+def _teams(players: DataFrame, days: list[dt.date]) -> DataFrame:
+    rows = _for_each_day(players.filter(F.col("valor").isNotNull()), days)
+    return rank_by_value(group_profile(rows, ["dia", "equipo"], "fecha_minima_fichaje"), "valor_maximo", "equipo")
+
+
+def _numbers(players: DataFrame, numbers: DataFrame, days: list[dt.date], limit: int) -> DataFrame:
+    nums = numbers.select(F.col("jugador").alias("nombre"), "dorsal").distinct().filter(F.col("dorsal") < limit)
+    joined = signed_since(players, min(days), inclusive=False).join(nums, "nombre")
+    groups = group_profile(_for_each_day(joined, days, inclusive=False), ["dia", "dorsal"], "fecha_minima_fichaje")
+    # fewer than ``limit`` rows a day
+    order = Window.partitionBy("dia").orderBy(F.col("valor_maximo").desc(), "dorsal")
+    return groups.withColumn("linea", F.row_number().over(order).cast("int"))
 
 
 def foot_month_stats(players: DataFrame, dia) -> DataFrame:
     """Section 1: signed on or after ``dia`` with a foot and a value, by foot and month."""
-    rows = signed_since(players, dia).filter(F.col("pie").isNotNull() & F.col("valor").isNotNull())
-    rows = rows.withColumn("mes_fichaje", F.date_format("fichado", "yyyy-MM"))
-    groups = group_profile(rows, ["pie", "mes_fichaje"], date_col=None)
-    return number_within_group(groups, "pie", "mes_fichaje").select(
-        "pie", "mes_fichaje", "qty", "prom_edad", "prom_altura", "valor_maximo", "linea"
-    )
+    return _foot_months(players, [_check_day(dia)]).select("pie", "mes_fichaje", *MEASURES, "linea")
 
 
 def team_stats(players: DataFrame, dia) -> DataFrame:
     """Section 2: signed on or after ``dia`` with a value, by team, ranked by top value."""
-    rows = signed_since(players, dia).filter(F.col("valor").isNotNull())
-    groups = group_profile(rows, ["equipo"], date_col="fecha_minima_fichaje")
-    return rank_by_value(groups, "valor_maximo", "equipo").select(
-        "equipo", "fecha_minima_fichaje", "qty", "prom_edad", "prom_altura", "valor_maximo", "linea"
-    )
+    return _teams(players, [_check_day(dia)]).select("equipo", "fecha_minima_fichaje", *MEASURES, "linea")
 
 
 def number_stats(players: DataFrame, numbers: DataFrame, dia, limit: int = 13) -> DataFrame:
     """Section 3: signed strictly after ``dia``, by shirt number below ``limit``
     across teams (rows without a value count), ranked by top value."""
-    rows = signed_since(players, dia, inclusive=False)
-    nums = numbers.select("jugador", "dorsal").distinct().filter(F.col("dorsal") < limit)
-    joined = rows.join(nums, rows.nombre == nums.jugador, "inner")
-    groups = group_profile(joined, ["dorsal"], date_col="fecha_minima_fichaje")
-    return rank_by_value(groups, "valor_maximo", "dorsal").select(
-        "dorsal", "fecha_minima_fichaje", "qty", "prom_edad", "prom_altura", "valor_maximo", "linea"
-    )
+    found = _numbers(players, numbers, [_check_day(dia)], limit)
+    return found.select("dorsal", "fecha_minima_fichaje", *MEASURES, "linea")
 
 
 def player_analysis(players: DataFrame, numbers: DataFrame, dia) -> DataFrame:
     """The three sections as one typed table; no rows when nobody was signed on
     or after ``dia``."""
-    day = _check_day(dia)
-    s1 = foot_month_stats(players, day).select(
-        F.lit(1).alias("seccion"), F.col("pie").alias("variable"), F.col("mes_fichaje").alias("fecha"), *MEASURES, "linea"
-    )
-    s2 = team_stats(players, day).select(
-        F.lit(2).alias("seccion"),
-        F.col("equipo").alias("variable"),
-        F.date_format("fecha_minima_fichaje", "yyyy-MM-dd").alias("fecha"),
-        *MEASURES,
-        "linea",
-    )
-    s3 = number_stats(players, numbers, day).select(
-        F.lit(3).alias("seccion"),
-        F.col("dorsal").cast("string").alias("variable"),
-        F.date_format("fecha_minima_fichaje", "yyyy-MM-dd").alias("fecha"),
-        *MEASURES,
-        "linea",
+    return player_analysis_series(players, numbers, [dia]).drop("dia")
+
+
+def player_analysis_series(players: DataFrame, numbers: DataFrame, days: list[dt.date]) -> DataFrame:
+    """``player_analysis`` for each cut-off date in ``days``, with a ``dia`` column.
+
+    Each section reads the squad once for all dates."""
+    days = [_check_day(d) for d in days]
+    first_day = F.date_format("fecha_minima_fichaje", "yyyy-MM-dd")
+
+    def section(number: int, groups: DataFrame, variable: str, fecha: Column) -> DataFrame:
+        named = F.col(variable).cast("string").alias("variable")
+        return groups.select("dia", F.lit(number).alias("seccion"), named, fecha.alias("fecha"), *MEASURES, "linea")
+
+    return (
+        section(1, _foot_months(players, days), "pie", F.col("mes_fichaje"))
+        .unionByName(section(2, _teams(players, days), "equipo", first_day))
+        .unionByName(section(3, _numbers(players, numbers, days, 13), "dorsal", first_day))
     )
-    gate = count_signed_since(players, day).filter(F.col("qty") > 0).select(F.lit(1).alias("_gate"))
-    report = s1.unionByName(s2).unionByName(s3)
-    # the one-row gate keeps or drops the whole report
-    return report.join(F.broadcast(gate), how="left_semi").select(*REPORT_COLUMNS)
 
 
 def display_order(report: DataFrame) -> DataFrame:
     return report.orderBy("seccion", F.when(F.col("seccion") == 1, F.col("variable")), "linea")
 
 
-def player_analysis_series(players: DataFrame, numbers: DataFrame, days: list[dt.date]) -> DataFrame:
-    """``player_analysis`` for each cut-off date in ``days``, with a ``dia`` column."""
-    out = None
-    for day in days:
-        part = player_analysis(players, numbers, day).select(F.lit(day).alias("dia"), *REPORT_COLUMNS)
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
 def month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
     days, d = [], dt.date(first.year, first.month, 1)
     while d <= last:

@@ -149,16 +149,15 @@ def player_analysis(spark: SparkSession, folder: str, dia=REPORT_DAY) -> DataFra
 
 def render_report(spark: SparkSession, folder: str, dia=REPORT_DAY, out: str | None = None) -> DataFrame:
     """Render the report as fixed-width lines and save them as text under ``out``
-    (a fresh folder of the shared folder when not given)."""
-    from plantilla.session import run_dir
+    (a fresh folder of the shared folder when not given).  The part files hold the
+    lines in order when read by name."""
+    from plantilla.session import materialize, run_dir
 
     players, numbers = _squad(spark, folder)
     lines = report.report_lines(report.player_analysis(players, numbers, dia), report.count_signed_since(players, dia))
-    from plantilla.session import materialize
-
     lines = materialize(lines)
     target = out or run_dir(spark, "report-text")
-    lines.orderBy("line_no").select("text").coalesce(1).write.mode("overwrite").text(target)
+    lines.orderBy("line_no").select("text").write.text(target)
     return lines
 
 

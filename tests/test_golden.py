@@ -90,6 +90,15 @@ def test_report_gate(spark, day, count):
     assert lines.count() == count
 
 
+def test_series_equals_one_report_a_day(spark):
+    players, numbers = squad_after(spark, TWO_SQUADS)
+    days = [dt.date(2021, 1, 1), dt.date(2022, 2, 1), dt.date(2022, 4, 5), dt.date(2023, 1, 1)]
+    found = report.player_analysis_series(players, numbers, days)
+    want = [(day, *row) for day in days for row in report.player_analysis(players, numbers, day).collect()]
+    assert sorted(map(str, (tuple(r) for r in found.collect()))) == sorted(map(str, want))
+    assert {day for day, *_ in want} == set(days[:3])
+
+
 def test_null_day_is_refused(spark):
     players, numbers = empty_squad(spark)
     with pytest.raises(ValueError):
