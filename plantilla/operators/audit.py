@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantilla.operators.ordered import global_row_number
+from plantilla.schema import PLAYER_FIELDS, PLAYER_SCHEMA, REPEAT_OTHER_NUMBER, REPEAT_SAME_NUMBER
 
 
 def player_numbers(players: DataFrame, numbers: DataFrame, distinct: bool = True) -> DataFrame:
@@ -147,3 +148,21 @@ def truncated_team_collisions(players: DataFrame, width: int = 28) -> DataFrame:
     teams = players.select("equipo").distinct().withColumn("shown", F.substring("equipo", 1, width))
     sharing = teams.groupBy("shown").agg(F.count(F.lit(1)).alias("teams_sharing")).filter(F.col("teams_sharing") > 1)
     return teams.join(sharing, "shown", "inner").select("equipo", "shown", "teams_sharing")
+
+
+def resend_changes(typed: DataFrame, outcome: DataFrame, players: DataFrame) -> DataFrame:
+    """The fields in which a record rejected as a repeat differs from the record
+    held under its name: the stored player, else the row accepted earlier.  One row
+    per differing field, both values as text; an unchanged repeat gives none."""
+    own = [F.col(f).cast(PLAYER_SCHEMA[f].dataType).cast("string").alias(f) for f in PLAYER_FIELDS]
+    judged = typed.select("arrival_id", *own).join(outcome.select("arrival_id", "reason"), "arrival_id")
+    repeats = judged.filter(F.col("reason").isin(REPEAT_SAME_NUMBER, REPEAT_OTHER_NUMBER))
+    held = players.select(*own).unionByName(judged.filter(F.col("reason").isNull()).select(*PLAYER_FIELDS))
+    held = held.select("nombre", *[F.col(f).alias(f"_held_{f}") for f in PLAYER_FIELDS if f != "nombre"])
+    fields = [
+        F.struct(F.lit(f).alias("field"), F.col(f"_held_{f}").alias("held_value"), F.col(f).alias("received_value"))
+        for f in PLAYER_FIELDS
+        if f != "nombre"
+    ]
+    pairs = repeats.join(held, "nombre").select("arrival_id", "nombre", F.inline(F.array(*fields)))
+    return pairs.filter(~F.col("held_value").eqNullSafe(F.col("received_value")))

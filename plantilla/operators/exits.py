@@ -12,10 +12,17 @@ transfer flows need each transfer's previous team.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantilla.operators.allocate import allocate, team_numbers
+from plantilla.operators.ordered import arrival_splits, global_row_number
+from plantilla.operators.validate import classify_position
+from plantilla.session import materialize
+
 COPY_KEY = ["nombre", "kind", "to_equipo", "effective_on"]
+MOVES = "nombre string, kind string, from_equipo string, to_equipo string, effective_on date, recorded_at timestamp, exit_id bigint"
+FREED = "equipo string, dorsal int, effective_on date"
 
 
 def _event_key() -> F.Column:
@@ -56,24 +63,46 @@ def apply_squad_exits(players: DataFrame, numbers: DataFrame, exits: DataFrame,
     return after, nums
 
 
-def transfer_flows(players: DataFrame, exits: DataFrame) -> DataFrame:
-    """Applied transfers per (from team, to team).
-
-    A transfer comes from the destination of the same player's previous
-    transfer, else from the stored team.  The transfers are numbered in one
-    global order by (player, event); range partitioning spreads even one
-    player's events over many tasks, and the previous transfer is then the row
-    numbered one less, found by an equi-join on that unique number."""
-    from plantilla.operators.ordered import global_row_number
+def applied_moves(players: DataFrame, exits: DataFrame) -> DataFrame:
+    """Every applied release and transfer with the team the player left (``MOVES``).
 
-    ev = applicable_events(players, exits).filter(F.col("kind") == "transfer")
+    A player leaves the destination of their previous transfer, else the stored
+    team.  The events are numbered in one global order by (player, event); range
+    partitioning spreads even one player's events over many tasks, and the
+    previous event is then the row numbered one less, found by an equi-join on
+    that unique number."""
+    ev = applicable_events(players, exits)
     ev = ev.join(players.select("nombre", F.col("equipo").alias("_stored")), "nombre")
-    ranked = global_row_number(ev.select("nombre", "_key", "to_equipo", "_stored"), [F.col("nombre"), F.col("_key")], "_rn")
+    ranked = global_row_number(ev.select("nombre", "kind", "_key", "to_equipo", "_stored"), [F.col("nombre"), F.col("_key")], "_rn")
     prev = ranked.select((F.col("_rn") + 1).alias("_rn"), F.col("nombre").alias("_prev_nombre"), F.col("to_equipo").alias("_prev_to"))
     linked = ranked.join(prev, "_rn", "left")
     same = F.col("_prev_nombre").isNotNull() & (F.col("_prev_nombre") == F.col("nombre"))
-    linked = linked.withColumn("from_equipo", F.when(same, F.col("_prev_to")).otherwise(F.col("_stored")))
-    return linked.groupBy("from_equipo", "to_equipo").agg(F.count(F.lit(1)).alias("transfers"))
+    left = F.when(same, F.col("_prev_to")).otherwise(F.col("_stored"))
+    return linked.select("nombre", "kind", left.alias("from_equipo"), "to_equipo", "_key.*")
+
+
+def transfer_flows(players: DataFrame, exits: DataFrame) -> DataFrame:
+    """Applied transfers per (from team, to team)."""
+    transfers = applied_moves(players, exits).filter(F.col("kind") == "transfer")
+    return transfers.groupBy("from_equipo", "to_equipo").agg(F.count(F.lit(1)).alias("transfers"))
+
+
+def freed_numbers(players: DataFrame, numbers: DataFrame, exits: DataFrame) -> DataFrame:
+    """Each number that an applied event leaves without a holder in the player's old
+    team (``FREED``).  Numbers travel with a transferred player."""
+    moves = applied_moves(players, exits).withColumn("_key", _event_key())
+    moves = moves.filter((F.col("kind") == "release") | (F.col("from_equipo") != F.col("to_equipo")))
+    moves = moves.join(numbers.select(F.col("jugador").alias("nombre"), "dorsal").distinct(), "nombre")
+    step = lambda team, change: moves.filter(F.col(team).isNotNull()).select(
+        F.col(team).alias("equipo"), "dorsal", "_key", F.lit(change).cast("long").alias("_change")
+    )
+    changes = materialize(step("from_equipo", -1).unionByName(step("to_equipo", 1)))
+    held = team_numbers(players, numbers).join(changes, ["equipo", "dorsal"], "left_semi")
+    start = held.groupBy("equipo", "dorsal").agg(F.count(F.lit(1)).alias("_change"))
+    # a window sees the moves of one number of one team; its holders so far come first
+    order = Window.partitionBy("equipo", "dorsal").orderBy(F.col("_key").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    left = changes.unionByName(start, allowMissingColumns=True).withColumn("_left", F.sum("_change").over(order))
+    return left.filter((F.col("_change") == -1) & (F.col("_left") == 0)).select("equipo", "dorsal", "_key.effective_on")
 
 
 def duplicate_exit_events(exits: DataFrame) -> DataFrame:
@@ -101,3 +130,28 @@ def unmatched_exits(players: DataFrame, exits: DataFrame) -> DataFrame:
         (F.col("kind") == "transfer") & F.col("to_equipo").isNull(), F.lit("no_destination")
     )
     return ev.select("exit_id", "nombre", problem.alias("problem")).filter(F.col("problem").isNotNull())
+
+
+def repair_shared_numbers(players: DataFrame, numbers: DataFrame, exits: DataFrame, rules: DataFrame) -> DataFrame:
+    """New numbers for players who share one with a team-mate after the exits:
+    ``(equipo, nombre, old_dorsal, new_dorsal)``.
+
+    The first to come keeps a shared number: players who never moved by
+    ``loaded_at`` and name, then the others by their last transfer.  In that order
+    the rest are numbered as new arrivals are."""
+    after, nums = apply_squad_exits(players, numbers, exits)
+    moved = applicable_events(players, exits).filter(F.col("kind") == "transfer").groupBy("nombre").agg(F.max("_key").alias("_moved"))
+    came = F.struct("_moved", F.when(F.col("_moved").isNull(), F.col("loaded_at")).alias("_at"), "nombre")
+    people = after.join(moved, "nombre", "left").select("nombre", "posicion", came.alias("_came"))
+    held = materialize(team_numbers(after, nums))
+    shared = held.groupBy("equipo", "dorsal").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    holders = held.join(shared, ["equipo", "dorsal"]).withColumnRenamed("jugador", "nombre").join(people, "nombre")
+    keepers = holders.groupBy("equipo", "dorsal").agg(F.min("_came").alias("_first"))
+    given_up = holders.join(keepers, ["equipo", "dorsal"]).filter(F.col("_came") != F.col("_first"))
+    given_up = classify_position(given_up.select("equipo", "nombre", "posicion", "_came", F.col("dorsal").alias("old_dorsal")), rules)
+    # a position without a rule asks for number 0, which every team holds, and so gets one from 13
+    asks = given_up.select("equipo", "nombre", "old_dorsal", "_came", F.coalesce("pref", F.lit(0)).alias("pref"), "alt")
+    taken = held.select("equipo", "dorsal").unionByName(asks.select("equipo", F.lit(0).alias("dorsal"))).distinct()
+    asks = materialize(global_row_number(asks, ["_came", "old_dorsal"], "_turn").drop("_came"))
+    numbered, _ = allocate(asks, taken, "_turn", arrival_splits(asks, "_turn"))
+    return numbered.select("equipo", "nombre", "old_dorsal", F.col("dorsal").alias("new_dorsal"))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantilla.operators import estimate, evaluate, feed as feed_ops, validate
+from plantilla.operators import audit, estimate, evaluate, feed as feed_ops, validate
 from plantilla.operators.allocate import allocate, conflicting_requests as _conflicts, first_arrivals, team_numbers
 from plantilla.operators.ordered import arrival_splits
 from plantilla.schema import RECORD_FIELDS
@@ -103,6 +103,11 @@ def reject_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
     return evaluate.reject_reason_summary(load_outcome(spark, folder))
 
 
+def resend_changes(spark: SparkSession, folder: str) -> DataFrame:
+    outcome = load_outcome(spark, folder)
+    return audit.resend_changes(_typed(spark, folder), outcome, tables.squad(spark, folder)[0])
+
+
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     out = load_outcome(spark, folder)
     return out.groupBy("batch_no").agg(

@@ -152,24 +152,36 @@ def resume_load(spark: SparkSession, folder: str, first_run_batches: int = 3) ->
     return out.select("arrival_id", F.col("batch_id").alias("batch_no"), "nombre", "equipo", "dorsal", "reason", "fatal")
 
 
-def stored_after_exits(spark: SparkSession, folder: str, store: SquadStore) -> SquadStore:
-    """Apply the recorded exits to ``store`` and write the new squad version."""
-    players, numbers = store.players_and_numbers()
-    after, nums = exit_ops.apply_squad_exits(players, numbers, tables.exits(spark, folder))
-    store.rewrite(materialize(combined_squad(after, nums)))
+def apply_exits(store: SquadStore, events: DataFrame) -> SquadStore:
+    """Apply exit events to ``store`` and write the new version of its squad."""
+    store.rewrite(combined_squad(*exit_ops.apply_squad_exits(*store.players_and_numbers(), events)))
     return store
 
 
 def apply_squad_exits(spark: SparkSession, folder: str) -> DataFrame:
     """Apply releases and transfers to the stored squad and rewrite it."""
-    store = stored_after_exits(spark, folder, new_store(spark, folder, "exits"))
+    store = apply_exits(new_store(spark, folder, "exits"), tables.exits(spark, folder))
     players, _ = store.players_and_numbers()
     return players.select("nombre", "equipo", "posicion")
 
 
+def repair_shared_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the exits, make numbers unique in every team again and write the squad
+    with its new numbers.  Returns the numbers that were replaced."""
+    players, numbers = tables.squad(spark, folder)
+    events = tables.exits(spark, folder)
+    changed = materialize(exit_ops.repair_shared_numbers(players, numbers, events, tables.rules(spark, folder)))
+    after, nums = exit_ops.apply_squad_exits(players, numbers, events)
+    old = changed.select(F.col("nombre").alias("jugador"), F.col("old_dorsal").alias("dorsal"))
+    new = changed.select(F.col("nombre").alias("jugador"), F.col("new_dorsal").alias("dorsal"))
+    nums = nums.select("jugador", "dorsal").join(old, ["jugador", "dorsal"], "left_anti").unionByName(new)
+    SquadStore(spark, run_dir(spark, "repaired")).rewrite(combined_squad(after, nums))
+    return changed
+
+
 def load_after_exits(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the exits, then load the feed onto the squad they leave."""
-    store = stored_after_exits(spark, folder, new_store(spark, folder, "exits-load"))
+    store = apply_exits(new_store(spark, folder, "exits-load"), tables.exits(spark, folder))
     out = load_records(store, typed_feed(spark, folder), tables.rules(spark, folder))
     return out.select(*LOAD_RESULT_COLUMNS)
 
@@ -190,13 +202,16 @@ def store_combined_squad(spark: SparkSession, folder: str) -> DataFrame:
     return new_store(spark, folder, "combined").squad()
 
 
-def import_players_csv(spark: SparkSession, files_folder: str, folder: str, on_error: str = "quarantine") -> DataFrame:
+def import_players_csv(
+    spark: SparkSession, files_folder: str, folder: str, on_error: str = "quarantine", root: str | None = None
+) -> DataFrame:
     """Read delivered CSV files, type and validate each line, number accepted
-    players on the stored squad of ``folder`` and write the squad."""
+    players on the stored squad of ``folder``, or on the one kept at ``root``, and
+    write the squad."""
     from plantilla.operators.ordered import global_row_number
     from plantilla.sources.csv_files import read_players_csv
 
-    store = new_store(spark, folder, "import")
+    store = open_store(spark, root, folder) if root else new_store(spark, folder, "import")
     records = read_players_csv(spark, files_folder)
     ordered = global_row_number(records, ["file_name", "line_no"], "_seq").withColumn("_seq", F.col("_seq").cast("long"))
     typed = coerce_types(ordered).withColumn("_load", F.lit(0).cast("long"))

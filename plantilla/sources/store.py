@@ -138,9 +138,8 @@ class SquadStore:
         done.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(self.commits_path)
 
     def rewrite(self, squad_rows: DataFrame) -> None:
-        """Write a whole new version of the squad (the input must not depend on
-        files of the version being replaced only through lazy reads; callers
-        pass a materialized DataFrame)."""
+        """Write a whole new version of the squad.  Earlier versions stay as they are,
+        so the rows may be read from them while they are written."""
         versions = self._versions()
         nxt = (versions[-1] + 1) if versions else 1
         path = f"{self.root}/squad-v{nxt:05d}"
