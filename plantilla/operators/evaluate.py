@@ -89,13 +89,14 @@ def evaluate_load(
     repeats = classed.filter(F.col("_status") == "repeat").select(
         seq, "nombre", "equipo", "pref", "alt", "_stored_team"
     )
-    holders = team_numbers(players, numbers)
+    # read in many branches below
+    holders = materialize(team_numbers(players, numbers))
     held = holders.select("equipo", "dorsal").distinct()
     probes = repeats.filter(F.col("equipo").isNotNull()).select(seq, "equipo")
     numbered, offered = allocate(accepted, held, seq, splits, probes=probes, start=start)
     numbered = materialize(numbered.select(seq, "nombre", "equipo", "dorsal"))
 
-    offers = offer_to_repeats(repeats, offered, numbered, holders, numbers, seq)
+    offers = offer_to_repeats(repeats, offered, numbered, holders, seq)
     outcome = (
         numbered.select(seq, "dorsal", F.lit(None).cast("string").alias("reason"))
         .unionByName(offers.select(seq, F.lit(None).cast("int").alias("dorsal"), "reason"))
@@ -118,7 +119,6 @@ def offer_to_repeats(
     offered: DataFrame,
     numbered: DataFrame,
     holders: DataFrame,
-    numbers: DataFrame,
     seq: str,
 ) -> DataFrame:
     """Classify repeats by the number the rule would offer them at arrival.
@@ -132,8 +132,7 @@ def offer_to_repeats(
         "equipo", "dorsal", F.col("nombre").alias("_given_to"), F.col(seq).alias("_given_at")
     )
     slots = stored_count.join(given, ["equipo", "dorsal"], "full")
-    stored_names = holders.select(F.col("jugador").alias("nombre")).distinct()
-    own = numbers.select(F.col("jugador").alias("nombre"), "dorsal").distinct().join(stored_names, "nombre", "left_semi")
+    own = holders.select(F.col("jugador").alias("nombre"), "dorsal")
 
     r = repeats.join(offered.select(seq, "_offer_overflow"), seq, "left")
 
