@@ -7,8 +7,8 @@ text is taken from the container at its host's winning path, or from its own bes
 one where the page lacks that path.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
-reader comments are left out, by tag, role or class name.  A header inside an
-article belongs to it.  Character references are decoded, white space in a block
+reader comments are left out, by tag, role or name.  A header inside an article
+belongs to it, and an element around the article stays whatever its name.  Character references are decoded, white space in a block
 becomes one space, and blocks are joined by an empty line.  Null, empty and
 broken pages never fail: what has no text gives an empty string.  Pages without a
 host vote together.  Repeated pages each vote and each get their text.
@@ -18,7 +18,9 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Callable
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,19 +35,28 @@ INLINE = {
     "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
 CONTAINERS = {"article", "body", "div", "main", "section", "td"}
-DROPPED = {
-    "aside", "audio", "button", "canvas", "dialog", "footer", "form", "header", "iframe", "menu", "nav", "noscript", "object",
-    "script", "select", "style", "svg", "template", "textarea", "title", "video",
+ARTICLES = {"article", "main"}
+#: What these hold is never text of the page.
+NO_TEXT = {
+    "audio", "button", "canvas", "iframe", "noscript", "object", "script", "select", "style", "svg", "template", "textarea",
+    "title", "video",
 }
+BESIDE = {"aside", "footer", "menu", "nav"}
+DROPPED = BESIDE | {"dialog", "form", "header"}
 DROPPED_ROLES = {"alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "menu", "menubar", "navigation", "search"}
-#: Words in class names and ids that mark what is not part of an article.
-DROPPED_NAMES = {
-    "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
-    "cookie", "cookies", "disqus", "footer", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
-    "pager", "pagination", "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored",
-    "subscribe", "widget",
+#: Names of reader comments, and all names of what is not part of an article.
+COMMENT_NAMES = {"comment", "comments", "disqus"}
+DROPPED_NAMES = COMMENT_NAMES | {
+    "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "consent", "cookie", "cookies",
+    "footer", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pager", "pagination", "popup",
+    "promo", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget", "widgets",
+}
+NOT_THE_THING = ("cat-", "category-", "has-", "no-", "tag-", "topic-", "with-", "without-")
+#: Words after a name that leave its meaning: a comment-list is comments, but comments-open is not.
+PARTS = {
+    "area", "bar", "block", "body", "box", "buttons", "container", "content", "form", "group", "icons", "inner", "items", "left",
+    "links", "list", "right", "section", "slot", "top", "unit", "wrap", "wrapper", "",
 }
-NOT_THE_THING = ("has-", "no-", "with-", "without-")
 #: How much of a block's score its containers get, from the innermost out, and how much more some tags count.
 FADE, TAG_WEIGHT = 0.7, {"article": 3.0, "main": 2.0, "body": 0.5}
 VOTES_PER_PAGE = 5
@@ -56,14 +67,42 @@ def general_path(parent: str, tag: str, classes: str) -> str:
     return f"{parent}>{'.'.join([tag, *names])}"
 
 
+def own_names(given: dict[str, str | None]) -> set[str]:
+    """The listed words that name an element by its classes and id."""
+    found = set()
+    for name in f"{given.get('class') or ''} {given.get('id') or ''}".lower().split():
+        parts = re.split(r"[^a-z]+", name)
+        while len(parts) > 1 and parts[-1] in PARTS:
+            parts.pop()
+        if parts[-1] in DROPPED_NAMES and not name.startswith(NOT_THE_THING):
+            found.add(parts[-1])
+    return found
+
+
+class Element(NamedTuple):
+    parent: int
+    tag: str
+    path: str
+    marked: bool = False  # by its tag, role or name no part of an article
+    in_article: bool = False
+    in_comments: bool = False
+
+
+class Block(NamedTuple):
+    element: int
+    text: str
+    unlinked: int  # characters outside links
+
+
 class PageReader(HTMLParser):
-    """Cuts a page into blocks of text, each with the containers around it."""
+    """Cuts a page into blocks of text, each with the elements around it."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # tag, container, dropped
-        self.containers: list[tuple[int, str, str]] = [(-1, "", "")]  # parent, tag, path
-        self.blocks: list[tuple[int, str, int]] = []  # container, text, characters outside links
+        self.open: list[tuple[str, int, bool]] = []  # tag, element, without text
+        self.n_open: dict[str, int] = defaultdict(int)
+        self.elements = [Element(-1, "", "")]
+        self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.linked, self.in_link = 0, False
 
@@ -71,19 +110,31 @@ class PageReader(HTMLParser):
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                self.blocks.append((self.open[-1][1] if self.open else 0, text, max(0, len(text) - self.linked)))
+                self.blocks.append(Block(self.open[-1][1] if self.open else 0, text, max(0, len(text) - self.linked)))
             self.parts = []
         self.linked = 0
 
-    def _is_dropped(self, tag: str, given: dict[str, str | None]) -> bool:
-        if tag == "header" and any(t in ("article", "main") for t, _, _ in self.open):
-            return False
-        if tag in DROPPED or "hidden" in given or given.get("role") in DROPPED_ROLES:
-            return True
-        if tag in ("html", "body"):
-            return False
-        names = f"{given.get('class') or ''} {given.get('id') or ''}".lower().split()
-        return any(DROPPED_NAMES.intersection(re.split(r"[^a-z]+", n)) for n in names if not n.startswith(NOT_THE_THING))
+    def _push(self, tag: str, element: int, no_text: bool) -> None:
+        self.open.append((tag, element, no_text))
+        self.n_open[tag] += 1
+
+    def _close(self, k: int) -> None:
+        for tag, _, _ in self.open[k:]:
+            self.n_open[tag] -= 1
+        del self.open[k:]
+
+    def _element(self, around: int, tag: str, given: dict[str, str | None]) -> Element | None:
+        """The element, if it holds text of its own or may have to go."""
+        outer = self.elements[around]
+        names = own_names(given) if given and tag not in ("html", "body") else set()
+        marked = tag in DROPPED or "hidden" in given or given.get("role") in DROPPED_ROLES or bool(names)
+        if tag in ARTICLES and not self.n_open["article"] or tag == "header" and outer.in_article:
+            marked = False
+        if not marked and tag not in CONTAINERS:
+            return None
+        comments = bool(names & COMMENT_NAMES) or (outer.in_comments and (tag not in ARTICLES or self.n_open["article"] > 0))
+        path = general_path(outer.path, tag, given.get("class") or "")
+        return Element(around, tag, path, marked, outer.in_article or tag in ARTICLES, comments)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -95,16 +146,21 @@ class PageReader(HTMLParser):
         if tag in VOID:
             return
         if tag in ("p", "li") and self.open and self.open[-1][0] == tag:
-            self.open.pop()  # its end tag may be left out
-        _, around, dropped = self.open[-1] if self.open else ("", 0, False)
-        if dropped:
-            self.open.append((tag, around, True))
-        elif (attrs or tag in DROPPED) and self._is_dropped(tag, dict(attrs)):
+            self._close(len(self.open) - 1)  # its end tag may be left out
+        _, around, no_text = self.open[-1] if self.open else ("", 0, False)
+        if not no_text and tag in NO_TEXT:
             self.end_block()
-            self.open.append((tag, around, True))
-        elif tag in CONTAINERS:
-            self.containers.append((around, tag, general_path(self.containers[around][2], tag, dict(attrs).get("class") or "")))
-            self.open.append((tag, len(self.containers) - 1, False))
+            self._push(tag, around, True)
+            return
+        new = None
+        if not no_text and (attrs or tag in CONTAINERS or tag in DROPPED):
+            new = self._element(around, tag, dict(attrs))
+        if new:
+            self.end_block()
+            self.elements.append(new)
+            self._push(tag, len(self.elements) - 1, False)
+        elif self.n_open[tag]:
+            self._push(tag, around, no_text)  # or its end tag would close the outer one
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -114,10 +170,11 @@ class PageReader(HTMLParser):
             self.end_block()
         elif tag == "a":
             self.in_link = False
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
-                del self.open[k:]
-                break
+        if self.n_open[tag]:
+            k = next(k for k in range(len(self.open) - 1, -1, -1) if self.open[k][0] == tag)
+            if self.open[k][1] != (self.open[k - 1][1] if k else 0):
+                self.end_block()
+            self._close(k)
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][2]):
@@ -125,36 +182,72 @@ class PageReader(HTMLParser):
             if self.in_link:
                 self.linked += len(data)
 
+    def held(self, counts: Callable[[Element], bool]) -> list[int]:
+        """Characters outside links in each element, of the blocks whose element counts."""
+        sums = [0] * len(self.elements)
+        for block in self.blocks:
+            if counts(self.elements[block.element]):
+                sums[block.element] += block.unlinked
+        for i in range(len(sums) - 1, 0, -1):
+            sums[self.elements[i].parent] += sums[i]
+        return sums
+
+    def drop_marked(self) -> None:
+        """Drop the blocks in marked elements, but not in those around the article.
+
+        These hold, with others at their path, most of the text in article and main
+        elements.  Where there is no such text, and for forms, most of all text
+        counts, reader comments aside."""
+        articles = self.held(lambda e: e.in_article and not e.in_comments)
+        whole = self.held(lambda e: not e.in_comments)
+        if not whole[0]:
+            whole = self.held(lambda e: True)
+        in_articles, in_all = defaultdict(int), defaultdict(int)
+        for i, e in enumerate(self.elements):
+            if e.marked:
+                in_articles[e.path] += articles[i]
+                in_all[e.path] += whole[i]
+        dropped = [False]
+        for e in self.elements[1:]:
+            around = 2 * in_articles[e.path] > articles[0] if e.marked else True
+            if not around and (e.tag == "form" or not articles[0] and e.tag not in BESIDE):
+                around = 2 * in_all[e.path] > whole[0]
+            dropped.append(dropped[e.parent] or not around)
+        self.blocks = [b for b in self.blocks if not dropped[b.element]]
+
 
 def read_page(html: str | None) -> PageReader:
     page = PageReader()
     page.feed(html or "")
     page.close()
     page.end_block()
+    page.drop_marked()
     return page
 
 
 def path_scores(page: PageReader) -> dict[str, float]:
     """What each container path of a page holds of its text."""
+    held = [0.0] * len(page.elements)
+    for block in page.blocks:
+        held[block.element] += block.unlinked
     scores: dict[str, float] = defaultdict(float)
-    for container, _, score in page.blocks:
-        share = 1.0
-        while container > 0:
-            parent, tag, path = page.containers[container]
-            scores[path] += share * score * TAG_WEIGHT.get(tag, 1.0)
-            container, share = parent, share * FADE
+    for i in range(len(held) - 1, 0, -1):
+        parent, tag, path = page.elements[i][:3]
+        held[parent] += FADE * held[i]
+        if held[i]:
+            scores[path] += held[i] * TAG_WEIGHT.get(tag, 1.0)
     return scores
 
 
 def text_at(page: PageReader, path: str | None) -> str:
     """The text in the containers at ``path``; in the page's best ones if it has none there."""
-    if not any(own == path for _, _, own in page.containers[1:]):
+    if not any(e.path == path for e in page.elements[1:]):
         scores = path_scores(page)
         path = max(scores, key=lambda p: (scores[p], p)) if scores else ""
     inside = [path == ""]
-    for parent, _, own in page.containers[1:]:
-        inside.append(own == path or inside[parent])
-    return "\n\n".join(text for container, text, _ in page.blocks if inside[container])
+    for e in page.elements[1:]:
+        inside.append(e.path == path or inside[e.parent])
+    return "\n\n".join(b.text for b in page.blocks if inside[b.element])
 
 
 def host_of(url: str | Column) -> Column:

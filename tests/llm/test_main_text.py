@@ -13,6 +13,15 @@ def test_keeps_the_article_alone():
     assert text == "Café & more\n\nFirst line goes on bold\n\nSecond, with a link.\n\none\n\ntwo"
 
 
+def test_elements_around_the_article_stay():
+    article = "<article class='post category-cookies'><p>" + "the story " * 30 + "</p><div class='comments'><p>" + "me too " * 90 + "</p></div></article>"
+    plain = "<div><p>" + "the story " * 30 + "</p></div>"
+    for around in ("<div class='layout sidebar-right'>{}</div>", "<form>{}<p class='notice'>We use cookies</p></form>", "<div id='widget'>{}</div>", "<main><div class='promo'>{}</div></main>"):
+        for inner in (article, plain):
+            page = "<body><nav>Home</nav>" + around.format(inner) + "<aside><article>A teaser</article></aside>" * (inner == article)
+            assert main_text.text_at(main_text.read_page(page), None) == ("the story " * 30).strip()
+
+
 def test_a_host_agrees_on_a_path(spark):
     # one page has a long box that alone would win; the host's other pages outvote it
     normal = '<div class="story-{0}"><p>' + "the story itself " * 20 + '</p></div><div class="box"><p>short box</p></div>'
