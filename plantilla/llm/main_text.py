@@ -34,7 +34,7 @@ INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
     "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
-CONTAINERS = {"article", "body", "div", "main", "section", "td"}
+CONTAINERS = {"article", "div", "main", "section", "td"}
 ARTICLES = {"article", "main"}
 #: What these hold is never text of the page.
 NO_TEXT = {
@@ -101,7 +101,7 @@ class PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = []  # tag, element, without text
         self.n_open: dict[str, int] = defaultdict(int)
-        self.elements = [Element(-1, "", "")]
+        self.elements = [Element(-1, "body", ">body")]  # its tags may be left out
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.linked, self.in_link = 0, False
@@ -126,7 +126,7 @@ class PageReader(HTMLParser):
     def _element(self, around: int, tag: str, given: dict[str, str | None]) -> Element | None:
         """The element, if it holds text of its own or may have to go."""
         outer = self.elements[around]
-        names = own_names(given) if given and tag not in ("html", "body") else set()
+        names = own_names(given) if given and tag != "html" else set()
         marked = tag in DROPPED or "hidden" in given or given.get("role") in DROPPED_ROLES or bool(names)
         if tag in ARTICLES and not self.n_open["article"] or tag == "header" and outer.in_article:
             marked = False
@@ -148,6 +148,8 @@ class PageReader(HTMLParser):
         if tag in ("p", "li") and self.open and self.open[-1][0] == tag:
             self._close(len(self.open) - 1)  # its end tag may be left out
         _, around, no_text = self.open[-1] if self.open else ("", 0, False)
+        if tag == "body":
+            return
         if not no_text and tag in NO_TEXT:
             self.end_block()
             self._push(tag, around, True)
@@ -231,20 +233,21 @@ def path_scores(page: PageReader) -> dict[str, float]:
     for block in page.blocks:
         held[block.element] += block.unlinked
     scores: dict[str, float] = defaultdict(float)
-    for i in range(len(held) - 1, 0, -1):
+    for i in range(len(held) - 1, -1, -1):
         parent, tag, path = page.elements[i][:3]
-        held[parent] += FADE * held[i]
         if held[i]:
             scores[path] += held[i] * TAG_WEIGHT.get(tag, 1.0)
+        if i:
+            held[parent] += FADE * held[i]
     return scores
 
 
 def text_at(page: PageReader, path: str | None) -> str:
     """The text in the containers at ``path``; in the page's best ones if it has none there."""
-    if not any(e.path == path for e in page.elements[1:]):
+    if not any(e.path == path for e in page.elements):
         scores = path_scores(page)
-        path = max(scores, key=lambda p: (scores[p], p)) if scores else ""
-    inside = [path == ""]
+        path = max(scores, key=lambda p: (scores[p], p)) if scores else page.elements[0].path
+    inside = [page.elements[0].path == path]
     for e in page.elements[1:]:
         inside.append(e.path == path or inside[e.parent])
     return "\n\n".join(b.text for b in page.blocks if inside[b.element])

@@ -22,6 +22,13 @@ def test_elements_around_the_article_stay():
             assert main_text.text_at(main_text.read_page(page), None) == ("the story " * 30).strip()
 
 
+def test_body_tags_can_be_left_out():
+    article = "<h1>Title</h1>" + "<p>A paragraph of the story.</p>" * 20
+    expected = "\n\n".join(["Title", *["A paragraph of the story."] * 20, "A small box"])
+    for page in ("<title>t</title>{}<div>A small box</div>", "<html><body class='p-7'>{}<div>A small box</div></body></html>"):
+        assert main_text.text_at(main_text.read_page(page.format(article)), None) == expected
+
+
 def test_a_host_agrees_on_a_path(spark):
     # one page has a long box that alone would win; the host's other pages outvote it
     normal = '<div class="story-{0}"><p>' + "the story itself " * 20 + '</p></div><div class="box"><p>short box</p></div>'
