@@ -4,7 +4,7 @@ First every page scores its containers by the text in them.  The scores are
 votes for the containers' generalised paths (tags and classes, with numbers
 blanked), which Spark adds up per host.  Then every page is read again, and its
 text is taken from the container at its host's winning path, or from its own best
-one where the page lacks that path.
+one where the page lacks that path, with the article text around it.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
 reader comments are left out, by tag, role or name.  A header inside an article
@@ -92,6 +92,7 @@ class Block(NamedTuple):
     element: int
     text: str
     unlinked: int  # characters outside links
+    title: bool = False
 
 
 class PageReader(HTMLParser):
@@ -104,13 +105,13 @@ class PageReader(HTMLParser):
         self.elements = [Element(-1, "body", ">body")]  # its tags may be left out
         self.blocks: list[Block] = []
         self.parts: list[str] = []
-        self.linked, self.in_link = 0, False
+        self.linked, self.in_link, self.in_title = 0, False, False
 
     def end_block(self) -> None:
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                self.blocks.append(Block(self.open[-1][1] if self.open else 0, text, max(0, len(text) - self.linked)))
+                self.blocks.append(Block(self.open[-1][1] if self.open else 0, text, max(0, len(text) - self.linked), self.in_title))
             self.parts = []
         self.linked = 0
 
@@ -139,6 +140,7 @@ class PageReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
+            self.in_title = tag == "h1"
         elif tag == "br":
             self.parts.append(" ")
         elif tag == "a":
@@ -170,6 +172,7 @@ class PageReader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
+            self.in_title = False
         elif tag == "a":
             self.in_link = False
         if self.n_open[tag]:
@@ -243,14 +246,43 @@ def path_scores(page: PageReader) -> dict[str, float]:
 
 
 def text_at(page: PageReader, path: str | None) -> str:
-    """The text in the containers at ``path``; in the page's best ones if it has none there."""
-    if not any(e.path == path for e in page.elements):
+    """The article text in and around the containers at ``path``; around the page's
+    best ones if it has none there.
+
+    A title, lead or closing paragraph often stands outside the container of the
+    long text.  So the text is taken from the outermost element around it that adds
+    mostly unlinked text, some of it its own and not that of other containers.  An
+    article or main element is left only for a title that it lacks."""
+    at = next((i for i, e in enumerate(page.elements) if e.path == path), None)
+    if at is None:
         scores = path_scores(page)
         path = max(scores, key=lambda p: (scores[p], p)) if scores else page.elements[0].path
-    inside = [page.elements[0].path == path]
+        at = next(i for i, e in enumerate(page.elements) if e.path == path)
+    around = [page.elements[at]]
+    while around[-1].parent >= 0:
+        around.append(page.elements[around[-1].parent])
+    level = {e.path: k for k, e in enumerate(around)}
+    # how far out from ``path`` each element is first enclosed
+    first = [len(around) - 1]
     for e in page.elements[1:]:
-        inside.append(e.path == path or inside[e.parent])
-    return "\n\n".join(b.text for b in page.blocks if inside[b.element])
+        first.append(min(first[e.parent], level.get(e.path, len(around))))
+    added: list[list[Block]] = [[] for _ in around]
+    for block in page.blocks:
+        added[first[block.element]].append(block)
+    article = max((k for k, e in enumerate(around) if e.tag in ARTICLES), default=len(around))
+    widest, titled = 0, any(b.title for b in added[0])
+    length = unlinked = 0
+    own = title = False
+    for k in range(1, len(around)):
+        length += sum(len(b.text) for b in added[k])
+        unlinked += sum(b.unlinked for b in added[k])
+        title |= any(b.title and b.unlinked for b in added[k])
+        own |= k <= article and any(page.elements[b.element].path == around[k].path for b in added[k])
+        if 2 * unlinked > length and (own or title and not titled):
+            widest, titled = k, titled or title
+            length = unlinked = 0
+            own = title = False
+    return "\n\n".join(b.text for b in page.blocks if first[b.element] <= widest)
 
 
 def host_of(url: str | Column) -> Column:

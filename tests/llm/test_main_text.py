@@ -29,6 +29,17 @@ def test_body_tags_can_be_left_out():
         assert main_text.text_at(main_text.read_page(page.format(article)), None) == expected
 
 
+def test_title_lead_and_end_outside_the_long_text():
+    story = "the story " * 100
+    post = f"<h1>Title</h1><p>{'lead ' * 20}</p><div class='text'><div><p>{story}</p></div></div><p>The end.</p>"
+    expected = "\n\n".join(["Title", ("lead " * 20).strip(), story.strip(), "The end."])
+    links = "<div class='more'><a href='/a'>Another story</a> <a href='/b'>One more</a></div>"
+    for page in ("<div class='post'>{}</div>", "<article><div><div><div>{}</div></div></div></article><p>All rights reserved</p>", "<main>{}</main>"):
+        assert main_text.text_at(main_text.read_page(f"<body>{page.format(post)}{links}"), None) == expected
+    head = f"<div class='post'><div class='head'><h1>Title</h1></div><div class='text'><p>{story}</p></div></div>"
+    assert main_text.text_at(main_text.read_page(f"<body>{head}{links}"), None) == f"Title\n\n{story.strip()}"
+
+
 def test_a_host_agrees_on_a_path(spark):
     # one page has a long box that alone would win; the host's other pages outvote it
     normal = '<div class="story-{0}"><p>' + "the story itself " * 20 + '</p></div><div class="box"><p>short box</p></div>'
