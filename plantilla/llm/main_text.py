@@ -19,6 +19,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Callable
+from hashlib import blake2b
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -59,12 +60,13 @@ PARTS = {
 }
 #: How much of a block's score its containers get, from the innermost out, and how much more some tags count.
 FADE, TAG_WEIGHT = 0.7, {"article": 3.0, "main": 2.0, "body": 0.5}
-VOTES_PER_PAGE = 5
 
 
 def general_path(parent: str, tag: str, classes: str) -> str:
+    """A digest, so that paths in deeply nested pages stay short."""
     names = sorted(re.sub(r"\d+", "#", c) for c in classes.lower().split())
-    return f"{parent}>{'.'.join([tag, *names])}"
+    path = f"{parent}>{'.'.join([tag, *names])}"
+    return blake2b(path.encode("utf-8", "surrogatepass"), digest_size=12).hexdigest()
 
 
 def own_names(given: dict[str, str | None]) -> set[str]:
@@ -102,7 +104,7 @@ class PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = []  # tag, element, without text
         self.n_open: dict[str, int] = defaultdict(int)
-        self.elements = [Element(-1, "body", ">body")]  # its tags may be left out
+        self.elements = [Element(-1, "body", general_path("", "body", ""))]  # its tags may be left out
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.linked, self.in_link, self.in_title = 0, False, False
@@ -294,11 +296,7 @@ def host_paths(pages: DataFrame, url: str, html: str) -> DataFrame:
 
     @F.pandas_udf("array<struct<path: string, score: double>>")
     def votes(texts: pd.Series) -> pd.Series:
-        def best(text: str) -> list[dict]:
-            scores = path_scores(read_page(text))
-            return [{"path": p, "score": scores[p]} for p in sorted(scores, key=lambda p: (-scores[p], p))[:VOTES_PER_PAGE]]
-
-        return texts.map(best)
+        return texts.map(lambda text: [{"path": p, "score": s} for p, s in path_scores(read_page(text)).items()])
 
     cast = pages.select(host_of(url).alias("host"), F.inline(votes(F.coalesce(html, F.lit("")))))
     added = cast.groupBy("host", "path").agg(F.sum("score").alias("score"))

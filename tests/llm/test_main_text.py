@@ -49,6 +49,14 @@ def test_a_host_agrees_on_a_path(spark):
     assert {r["page_id"]: r["text"] for r in found.collect()}[9] == "short story"
 
 
+def test_all_containers_of_a_page_vote(spark):
+    # the only container that the pages share has seven of their own in it
+    names = [chr(97 + i) for i in range(20)]
+    pages = ["<div class='shared'>" + "".join(f"<div class='{n}{k}'>" for k in range(7)) + "the story " * 20 for n in names]
+    found = main_text.host_paths(spark.createDataFrame([("http://h", p) for p in pages], "url string, html string"), "url", "html")
+    assert [r["path"] for r in found.collect()] == [main_text.read_page(pages[0]).elements[1].path]
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "", ""), (3, "x", "no tags &am &lt;b&gt;"), (4, "http://a", "<<div <p></"), (None, "http://a", "<p>x"), (5, "http://b", "<p>y" * 20_000)]
     schema = "page_id long, url string, html string, text string, _host string"
