@@ -17,9 +17,11 @@ Without labels of both kinds every score is the share of toxic labels, or 0.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from itertools import repeat
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -133,9 +135,39 @@ class HitCounter:
         return opened and (closes(tokens[i]) or (closes(after) and not opens(after)))
 
 
-def learn_terms(sample: DataFrame, text: str, toxic: str, least_share: float = 0.01, precision: float = 0.95, most: int = 2000) -> list[str]:
-    """Words and word beginnings that at least ``least_share`` of the toxic texts
-    hold and that point to them with ``precision`` if both kinds were as common."""
+def distinct_texts(texts: DataFrame) -> DataFrame:
+    """One of each group of copies and near copies with the same label: their words
+    come together, so they are evidence only once.  Near copies share the smallest
+    hash of three words in a row, by one of two orders."""
+
+    @F.pandas_udf("struct<one: long, other: long>")
+    def smallest(texts: pd.Series) -> pd.DataFrame:
+        def own(text: str) -> tuple[int, int]:
+            tokens = text.lower().split()
+            hashes = [crc32(" ".join(tokens[i : i + 3]).encode()) for i in range(max(1, len(tokens) - 2))]
+            return min(hashes), min(h ^ 0x5BD1E995 for h in hashes)
+
+        return pd.DataFrame([own(t) for t in texts], columns=["one", "other"])
+
+    once = texts.withColumn("least", smallest("text")).groupBy("toxic", "least.one").agg(F.min(F.struct("least.other", "text")).alias("kept"))
+    return once.groupBy("toxic", "kept.other").agg(F.min("kept.text").alias("text")).select("toxic", "text")
+
+
+def least_evidence(terms: DataFrame, wrong: float) -> float:
+    """The ``evidence`` from which on at most a share ``wrong`` of the terms is
+    expected to be there by chance (Benjamini and Hochberg's rule)."""
+    tested, taken, least = terms.count(), 0, math.inf
+    for evidence, n in terms.filter(F.col("evidence") >= -math.log(wrong)).groupBy("evidence").count().orderBy(F.desc("evidence")).collect():
+        taken += n
+        if math.exp(-evidence) <= wrong * taken / tested:
+            least = evidence
+    return least
+
+
+def learn_terms(sample: DataFrame, text: str, toxic: str, least_texts: int = 4, precision: float = 0.95, wrong: float = 0.05) -> list[str]:
+    """Words and word beginnings that at least ``least_texts`` toxic texts hold, more
+    than chance explains, and that point to them with ``precision`` if both kinds
+    were as common.  About a share ``wrong`` of them may be there by chance."""
 
     @F.pandas_udf("array<string>")
     def stems(texts: pd.Series) -> pd.Series:
@@ -146,15 +178,21 @@ def learn_terms(sample: DataFrame, text: str, toxic: str, least_share: float = 0
 
         return texts.map(own)
 
-    texts = sample.select(F.col(toxic).alias("toxic"), F.coalesce(text, F.lit("")).alias("text")).distinct()
+    texts = written(distinct_texts(sample.select(F.col(toxic).alias("toxic"), F.coalesce(text, F.lit("")).alias("text"))), "toxicity-texts")
     number = {bool(r[0]): r[1] for r in texts.groupBy(F.col("toxic") == 1).count().collect()}
     if len(number) < 2:
         return []
     counts = texts.select("toxic", F.explode(stems("text")).alias("term")).groupBy("term").agg(
-        (F.count_if(F.col("toxic") == 1) / number[True]).alias("bad"), (F.count_if(F.col("toxic") != 1) / number[False]).alias("good")
+        F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") != 1).alias("good")
     )
-    found = counts.filter((F.col("bad") >= max(least_share, 4 / number[True])) & (F.col("bad") >= precision * (F.col("bad") + F.col("good"))))
-    terms = {r["term"] for r in found.orderBy(F.desc("bad"), "term").limit(most).collect()}
+    # minus the log of a bound on the chance that so many of a term's texts are toxic; exact if all are
+    share, usual = F.col("bad") / (F.col("bad") + F.col("good")), number[True] / (number[True] + number[False])
+    surprise = F.col("bad") * F.log(share / usual) + F.when(F.col("good") > 0, F.col("good") * F.log((1 - share) / (1 - usual))).otherwise(0.0)
+    evidence = F.when(share > usual, surprise).otherwise(0.0)
+    tested = written(counts.filter(F.col("bad") + F.col("good") >= least_texts).withColumn("evidence", evidence), "toxicity-terms")
+    bad, good = F.col("bad") / number[True], F.col("good") / number[False]
+    found = tested.filter((F.col("bad") >= least_texts) & (F.col("evidence") >= least_evidence(tested, wrong)) & (bad >= precision * (bad + good)))
+    terms = {r["term"] for r in found.select("term").collect()}
     # a beginning covers the longer ones that start with it
     return sorted(t for t in terms if t.endswith("$") or not any(t[:n] in terms for n in range(min(STEM_SIZES), len(t))))
 

@@ -20,6 +20,16 @@ def test_quotation_counts_less():
     assert count(None) == count("") == (0.0, 0.0)
 
 
+def test_learns_a_rare_insult(spark):
+    pick = np.random.default_rng(1)
+    plain = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300)]
+    rows = [(int(i < 1000), " ".join([*pick.choice(plain, 15), *(["zonker"] if 8 <= i < 1000 else ["quibnaut"] if i < 8 else [])])) for i in range(4000)]
+    # near copies of one toxic text do not make its other words insults
+    rows += [(1, " ".join([f"copied{chr(97 + k)}" for k in range(20)] + [f"zonker {i}"])) for i in range(15)]
+    terms = toxicity.learn_terms(spark.createDataFrame(rows, "toxic int, text string"), "text", "toxic")
+    assert {"zonk", "quib"} <= set(terms) and not any(t.startswith(("word", "copi")) for t in terms)
+
+
 def test_held_out_texts(spark):
     pick = np.random.default_rng(0)
     plain = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300)]
