@@ -16,7 +16,7 @@ from plantilla.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Texts without letters, or without a clear language, go."""
+    """Texts without a language, such as those without letters, go."""
     return language.known_language_documents(docs)
 
 

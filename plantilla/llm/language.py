@@ -166,14 +166,15 @@ def fit_and_predict(docs: DataFrame, key: str = "doc_id", text: str = "text", la
     return predict(docs, text, learn(docs.filter(fold(key, folds) != held_out), key, text, lang))
 
 
-def known_language_documents(docs: DataFrame, least: float = 0.5, **columns) -> DataFrame:
-    """``docs`` without texts that have no letters or no language with a share of ``least``."""
+def known_language_documents(docs: DataFrame, **columns) -> DataFrame:
+    """``docs`` without texts whose language is ``und``.  A low share is no reason to
+    drop a text: short ones have it when their words are common to several languages."""
     names = {"lang": "_lang_pred", "score": "_lang_score"}
     key, text, lang = (columns.get(k, d) for k, d in (("key", "doc_id"), ("text", "text"), ("lang", "lang")))
     prepare(docs.sparkSession)
     model = learn(docs, key, text, lang)
     found = predict(docs, text, model, **names)
-    return found.filter((F.col("_lang_pred") != UNKNOWN) & (F.col("_lang_score") >= least)).select(*docs.columns)
+    return found.filter(F.col("_lang_pred") != UNKNOWN).select(*docs.columns)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

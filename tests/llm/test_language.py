@@ -16,6 +16,11 @@ def test_held_out_accuracy_and_unseen_words(spark):
     assert [r[0] for r in language.TextScorer(model).score(["kelobalokekebalolo", "scheinungscheinungsch"])] == ["aa", "bb"]
 
 
+def test_keeps_short_texts_common_to_languages(spark):
+    docs = spark.createDataFrame([(i, "taxi", lang) for i, lang in enumerate(["de", "en", "fr"] * 3)], "doc_id long, text string, lang string")
+    assert language.known_language_documents(docs).count() == 9
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = {r["doc_id"]: r for r in language.fit_and_predict(odd_docs).collect()}
     assert all(rows[i]["lang_pred"] == "und" and rows[i]["score"] == 0 for i in (3, 4, 5))
