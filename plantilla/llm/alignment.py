@@ -15,8 +15,9 @@ and their digest is empty.  Texts are read whole; repeated rows stay.
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from plantilla.llm.runs import totals
+from plantilla.llm.byte_bpe import STRETCH
+from plantilla.llm.runs import PieceRuns, encode_texts, gather, totals
 from plantilla.llm.token_codes import tokenizer_file
 from plantilla.llm.work import per_worker, prepare, written
 from plantilla.sources.tables import read_table
@@ -46,36 +48,53 @@ def byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class Side:
+    """The bytes of a tokenizer's ids."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.flat = np.frombuffer(b"".join(tokens), np.uint8)
+        self.sizes = np.array([len(t) for t in tokens], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def text(self, ids: np.ndarray) -> bytes:
+        return gather(self.flat, self.starts[ids], self.sizes[ids]).tobytes()
+
+
 class Pair:
     """The two tokenizers, with the bytes of every id."""
 
     def __init__(self, first: bytes, second: bytes):
-        self.first = Tokenizer.from_buffer(first)
-        self.first.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.second = sentencepiece.SentencePieceProcessor(model_proto=second)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
+        self.tokenizer = Tokenizer.from_buffer(first)
+        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.pieces = sentencepiece.SentencePieceProcessor(model_proto=second)
         letters = byte_of_character()
-        names = map(self.first.id_to_token, range(self.first.get_vocab_size()))
-        self.first_bytes = [bytes(letters[c] for c in name or "") for name in names]
-        self.size = self.second.get_piece_size()
-        piece = self.second.id_to_piece
-        self.second_bytes = [
-            bytes([int(piece(i)[3:5], 16)]) if self.second.is_byte(i) else piece(i).replace("▁", " ").encode() for i in range(self.size)
-        ]
-
-    def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
+        names = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.first = Side([bytes(letters[c] for c in name or "") for name in names])
+        self.size = self.pieces.get_piece_size()
+        name = self.pieces.id_to_piece
+        self.second = Side([bytes([int(name(i)[3:5], 16)]) if self.pieces.is_byte(i) else name(i).replace("▁", " ").encode() for i in range(self.size)])
+        self.runs = PieceRuns(self._encode_new)
+
+    def _encode_new(self, stretches: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        own = [e.ids for e in self.tokenizer.encode_batch_fast(stretches, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, own), np.int64, len(own))
+        return np.fromiter(chain.from_iterable(own), np.uint32, int(sizes.sum())), sizes
+
+    def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Both id lists of each text; empty ones if the text is empty or was changed."""
-        first = self.first.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)
-        for text, a, b in zip(texts, first, self.second.encode(texts, num_threads=1)):
-            a, whole = a.ids, (" " + text).encode()
-            same = text and b"".join(map(self.first_bytes.__getitem__, a)) == whole == b"".join(map(self.second_bytes.__getitem__, b))
-            yield (a, b) if same else ([], [])
+        first = encode_texts([" " + t for t in texts], STRETCH.findall, self.runs)
+        none = np.zeros(0, np.int64)
+        for text, a, b in zip(texts, first, self.pieces.encode(texts, num_threads=1)):
+            a, b, whole = a.astype(np.int64), np.array(b, np.int64), (" " + text).encode()
+            same = text and self.first.text(a) == whole == self.second.text(b)
+            yield (a, b) if same else (none, none)
 
 
-def common_cuts(first: list[int], second: list[int]) -> tuple[np.ndarray, np.ndarray]:
+def common_cuts(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For token sizes of the same text: how many tokens of either list lie before the
     end of each group."""
-    index_a = {end: i for i, end in enumerate(accumulate(first), 1)}
-    index_b = {end: i for i, end in enumerate(accumulate(second), 1)}
+    index_a, index_b = (dict(zip(np.cumsum(sizes).tolist(), range(1, len(sizes) + 1))) for sizes in (first, second))
     common = sorted(index_a.keys() & index_b.keys())
     find = lambda index: np.fromiter(map(index.__getitem__, common), np.int64, len(common))
     return find(index_a), find(index_b)
@@ -106,10 +125,10 @@ def linked_pairs(a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.nd
     return codes, sums
 
 
-def groups_text(a: list[int], b: list[int], cuts_a: list[int], cuts_b: list[int]) -> str:
+def groups_text(a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray) -> str:
     """The groups in order, as in ``1,2|7;3|8,9``."""
-    a, b, out, i, j = list(map(str, a)), list(map(str, b)), [], 0, 0
-    for m, n in zip(cuts_a, cuts_b):
+    a, b, out, i, j = list(map(str, a.tolist())), list(map(str, b.tolist())), [], 0, 0
+    for m, n in zip(cuts_a.tolist(), cuts_b.tolist()):
         out.append(f"{a[i]}|{b[j]}" if m - i == 1 == n - j else ",".join(a[i:m]) + "|" + ",".join(b[j:n]))
         i, j = m, n
     return ";".join(out)
@@ -130,12 +149,12 @@ def align(docs: DataFrame, first: str, second: str, key: str = "doc_id", text: s
             rows = []
             texts = [t or "" for t in batch.column(2).to_pylist()]
             for row, own, (a, b) in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), pair.encode(texts)):
-                if not a:
+                if not len(a):
                     rows.append((row, own, 0, 0, 0, 0, "", [], []))
                     continue
-                cuts_a, cuts_b = common_cuts([len(pair.first_bytes[i]) for i in a], [len(pair.second_bytes[i]) for i in b])
-                codes, times = linked_pairs(np.array(a), np.array(b), cuts_a, cuts_b, pair.size)
-                digest = hashlib.sha256(groups_text(a, b, cuts_a.tolist(), cuts_b.tolist()).encode()).hexdigest()
+                cuts_a, cuts_b = common_cuts(pair.first.sizes[a], pair.second.sizes[b])
+                codes, times = linked_pairs(a, b, cuts_a, cuts_b, pair.size)
+                digest = hashlib.sha256(groups_text(a, b, cuts_a, cuts_b).encode()).hexdigest()
                 rows.append((row, own, len(a), len(b), len(cuts_a), int(times.sum()), digest, codes, times))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names)
