@@ -195,7 +195,9 @@ def shingle_groups(
     centre = F.min(F.struct(F.xxhash64("bucket", "node").alias("turn"), "node"))
     shared = filed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), centre.alias("centre")).filter("n > 1")
     filed = written(join_hot(filed, shared.select("bucket", F.col("centre.node").alias("centre")), "bucket"), "buckets")
-    sets = written(rows.join(filed.select("node").distinct(), "node", "left_semi").select("node", "size", "hashes"), "compared-sets")
+    # a table of its own, so that Spark knows how small it is and need not shuffle all sets
+    nodes = written(filed.select("node").distinct(), "compared-nodes")
+    sets = written(rows.join(nodes, "node", "left_semi").select("node", "size", "hashes"), "compared-sets")
     pairs = filed.filter("node <> centre").select("node", "centre").distinct()
     centres = sets.select(F.col("node").alias("centre"), F.col("size").alias("centre_size"), F.col("hashes").alias("centre_hashes"))
     # sets of too different sizes cannot be alike
