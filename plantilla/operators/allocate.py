@@ -18,13 +18,16 @@ team's numbers into one row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantilla.operators.ordered import ROWS_PER_BUCKET, running_total, value_bucket, with_arrival_bucket
 from plantilla.schema import OVERFLOW_START
 from plantilla.session import materialize
 
+#: What a row of a load is to the squad: a new player, or one it knows.
+ACCEPTED, REPEAT = "accepted", "repeat"
+
 
 def team_numbers(players: DataFrame, numbers: DataFrame) -> DataFrame:
     """Numbers held per team: ``(equipo, dorsal, jugador)``, one row per distinct
@@ -135,6 +138,59 @@ def allocate(
     return numbered, offered
 
 
+def offers_in_one_pass(arrivals: DataFrame, holders: DataFrame, seq: str, start: int = OVERFLOW_START) -> DataFrame:
+    """Add ``_offer`` to ``arrivals``: the number an accepted row gets, or the one a
+    repeat would be offered at its arrival (``_status``).
+
+    For callers that have proven that arrivals and ``holders`` (``equipo, dorsal,
+    jugador``) fit one bucket.  Both are dealt out by team once, and every total of
+    the rule is a window over that one shuffle."""
+    held = holders.select("equipo", "dorsal", F.col("jugador").alias("nombre"), F.lit(1).alias("_held"))
+    rows = arrivals.withColumn("_held", F.lit(0)).unionByName(held, allowMissingColumns=True).repartition("equipo")
+    new = F.coalesce((F.col("_status") == ACCEPTED).cast("int"), F.lit(0))
+    rows = rows.withColumns({"_new": new, "_p": F.coalesce("dorsal", "pref"), "_a": F.coalesce("dorsal", "alt")})
+    team = lambda *more: Window.partitionBy("equipo", *more)
+    upto = lambda window, *order: window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumns(
+        {
+            "_p_held": F.sum("_held").over(team("_p")),
+            "_p_own": F.max("_held").over(team("_p", "nombre")),
+            "_a_held": F.sum("_held").over(team("_a")),
+            "_a_own": F.max("_held").over(team("_a", "nombre")),
+            # a number held twice counts once
+            "_high": ((F.col("_held") == 1) & (F.col("dorsal") >= start) & (F.row_number().over(team("_p").orderBy("nombre")) == 1)).cast("int"),
+            "_r": F.sum("_new").over(upto(team("pref"), seq)),
+        }
+    )
+    p_free, a_free = F.col("_p_held") == 0, F.col("alt").isNotNull() & (F.col("_a_held") == 0)
+    second = F.when(F.col("_r") == 2, F.when(p_free & a_free, F.col("alt")))
+    low = F.when(F.col("_r") == 1, F.when(p_free, F.col("pref")).when(a_free, F.col("alt"))).otherwise(second)
+    rows = rows.withColumn("_low", F.when(F.col("_new") == 1, low))
+    taken = lambda number: F.min(F.when(F.col("_low") == F.col(number), F.struct(seq, "nombre"))).over(team("pref"))
+    over = ((F.col("_new") == 1) & F.col("_low").isNull()).cast("int")
+    rows = rows.withColumns(
+        {
+            "_p_given": taken("pref"),
+            "_a_given": taken("alt"),
+            "_k": F.sum(over).over(upto(team(), seq)) + F.when(F.col("_new") == 1, 0).otherwise(1),
+            "_i": F.sum("_high").over(upto(team(), "dorsal")),
+        }
+    )
+    # the k-th free number lies above all held ones with fewer than k free numbers below them
+    below = F.when(F.col("_held") == 1, F.col("dorsal") - F.lit(start - 1) - F.col("_i")).otherwise(F.col("_k") - 1)
+    rows = rows.withColumn("_v", below)
+    free = F.lit(start - 1) + F.col("_k") + F.sum("_high").over(upto(team(), "_v", F.desc("_held")))
+
+    def blocked(tag: str):
+        earlier = (F.col(f"_{tag}_given.{seq}") < F.col(seq)) & (F.col(f"_{tag}_given.nombre") != F.col("nombre"))
+        return (F.col(f"_{tag}_held") > F.col(f"_{tag}_own")) | F.coalesce(earlier, F.lit(False))
+
+    repeat = F.when(~blocked("p"), F.col("pref")).when(F.col("alt").isNotNull() & ~blocked("a"), F.col("alt"))
+    offer = F.coalesce(F.when(F.col("_new") == 1, F.col("_low")).otherwise(repeat), F.col("_free")).cast("int")
+    offer = F.when(F.col("_status").isin(ACCEPTED, REPEAT), offer)
+    return rows.withColumn("_free", free).filter("_held = 0").select(*arrivals.columns, offer.alias("_offer"))
+
+
 def first_arrivals(df: DataFrame, seq: str) -> DataFrame:
     """Of rows sharing a ``nombre``, keep the one with the lowest ``seq``."""
     first = df.groupBy("nombre").agg(F.min(seq).alias("_first"))

@@ -20,10 +20,10 @@ compared with the holders that arrived before it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantilla.operators.allocate import allocate, team_numbers
+from plantilla.operators.allocate import ACCEPTED, REPEAT, allocate, offers_in_one_pass, team_numbers
 from plantilla.operators.ordered import ROWS_PER_BUCKET, arrival_splits
 from plantilla.operators.validate import classify_position, non_positive, require_valid_rules
 from plantilla.schema import (
@@ -69,59 +69,57 @@ def evaluate_load(
     are the stored squad the load builds on.
     """
     require_valid_rules(rules)
-    base = row_reason(classify_position(typed, rules))
-    base = materialize(base.select(seq, *keep, "nombre", "equipo", "pref", "alt", "_pre"))
-    splits = arrival_splits(base, seq, rows_per_bucket)
-
-    cands = base.filter(F.col("_pre").isNull()).drop("_pre")
-    stored = players.select("nombre", F.col("equipo").alias("_stored_team")).dropDuplicates(["nombre"])
-    names = cands.groupBy("nombre").agg(F.min(F.when(F.col("equipo").isNotNull(), F.col(seq))).alias("_first"))
-    names = names.join(stored, "nombre", "left")
+    rows = row_reason(classify_position(typed, rules)).select(seq, *keep, "nombre", "equipo", "pref", "alt", "_pre")
+    splits = arrival_splits(typed, seq, rows_per_bucket)
+    single = not splits and numbers.limit(rows_per_bucket + 1).count() <= rows_per_bucket
+    if not single:
+        rows = materialize(rows)
+    stored = players.select("nombre", F.lit(True).alias("_stored")).dropDuplicates(["nombre"])
+    rows = with_status(rows.join(stored, "nombre", "left"), ["nombre"], seq, single)
+    holders = team_numbers(players, numbers)
+    offered = materialize(with_offers(rows, holders, seq, splits, single, start))
+    return decided(offered, holders.select(F.col("jugador").alias("nombre"), "dorsal"), ["nombre"], seq, keep)
+
+
+def with_status(rows: DataFrame, who: list[str], seq: str, single: bool) -> DataFrame:
+    """Add ``_status`` to the rows that pass the tests on the row alone: accepted,
+    repeat, or without a team.  ``who`` names a player, ``_stored`` those that the
+    squad already has.  With ``single``, all rows fit one bucket."""
+    first = F.min(F.when(F.col("_pre").isNull() & F.col("equipo").isNotNull(), F.col(seq)))
+    if single:
+        rows = rows.withColumn("_first", first.over(Window.partitionBy(*who)))
+    else:
+        rows = rows.join(rows.filter("nombre IS NOT NULL").groupBy(*who).agg(first.alias("_first")), who, "left")
     status = (
-        F.when(F.col("_stored_team").isNotNull(), F.lit("repeat"))
-        .when(F.col(seq) == F.col("_first"), F.lit("accepted"))
-        .when(F.col("_first").isNotNull() & (F.col(seq) > F.col("_first")), F.lit("repeat"))
+        F.when(F.col("_pre").isNotNull(), None)
+        .when(F.col("_stored"), F.lit(REPEAT))
+        .when(F.col(seq) == F.col("_first"), F.lit(ACCEPTED))
+        .when(F.col(seq) > F.col("_first"), F.lit(REPEAT))
         .otherwise(F.lit(NULL_TEAM))
     )
-    classed = cands.join(names, "nombre", "inner").withColumn("_status", status)
+    return rows.withColumn("_status", status).drop("_first", "_stored")
 
-    accepted = classed.filter(F.col("_status") == "accepted").select(seq, "nombre", "equipo", "pref", "alt")
-    repeats = classed.filter(F.col("_status") == "repeat").select(
-        seq, "nombre", "equipo", "pref", "alt", "_stored_team"
-    )
+
+def with_offers(
+    rows: DataFrame, holders: DataFrame, seq: str, splits: list[float], single: bool, start: int = OVERFLOW_START
+) -> DataFrame:
+    """Add ``_offer``: the number that an accepted row gets, or that a repeat would be
+    offered at its arrival, on top of ``holders`` (``equipo, dorsal, jugador``)."""
+    if single:
+        return offers_in_one_pass(rows, holders, seq, start)
+    accepted = rows.filter(F.col("_status") == ACCEPTED).select(seq, "nombre", "equipo", "pref", "alt")
+    repeats = rows.filter(F.col("_status") == REPEAT).select(seq, "nombre", "equipo", "pref", "alt")
     # read in many branches below
-    holders = materialize(team_numbers(players, numbers))
-    held = holders.select("equipo", "dorsal").distinct()
+    holders = materialize(holders)
     probes = repeats.filter(F.col("equipo").isNotNull()).select(seq, "equipo")
-    numbered, offered = allocate(accepted, held, seq, splits, probes=probes, start=start)
+    numbered, overflow = allocate(accepted, holders.select("equipo", "dorsal").distinct(), seq, splits, probes=probes, start=start)
     numbered = materialize(numbered.select(seq, "nombre", "equipo", "dorsal"))
-
-    offers = offer_to_repeats(repeats, offered, numbered, holders, seq)
-    outcome = (
-        numbered.select(seq, "dorsal", F.lit(None).cast("string").alias("reason"))
-        .unionByName(offers.select(seq, F.lit(None).cast("int").alias("dorsal"), "reason"))
-        .unionByName(
-            classed.filter(F.col("_status") == NULL_TEAM).select(
-                seq, F.lit(None).cast("int").alias("dorsal"), F.lit(NULL_TEAM).alias("reason")
-            )
-        )
-    )
-    decided = cands.select(seq, *keep, "nombre", "equipo").join(outcome, seq, "inner")
-    early = base.filter(F.col("_pre").isNotNull()).select(
-        seq, *keep, "nombre", "equipo", F.lit(None).cast("int").alias("dorsal"), F.col("_pre").alias("reason")
-    )
-    result = decided.unionByName(early)
-    return result.withColumn("fatal", F.coalesce(F.col("reason").isin(*FATAL_REASONS), F.lit(False)))
+    offers = numbered.select(seq, F.col("dorsal").alias("_offer")).unionByName(offer_to_repeats(repeats, overflow, numbered, holders, seq))
+    return rows.join(offers, seq, "left")
 
 
-def offer_to_repeats(
-    repeats: DataFrame,
-    offered: DataFrame,
-    numbered: DataFrame,
-    holders: DataFrame,
-    seq: str,
-) -> DataFrame:
-    """Classify repeats by the number the rule would offer them at arrival.
+def offer_to_repeats(repeats: DataFrame, overflow: DataFrame, numbered: DataFrame, holders: DataFrame, seq: str) -> DataFrame:
+    """``_offer`` for each repeat: the number the rule would offer it at arrival.
 
     The preferred and alternate checks ignore numbers the name itself holds;
     the search from 13 does not.
@@ -132,42 +130,34 @@ def offer_to_repeats(
         "equipo", "dorsal", F.col("nombre").alias("_given_to"), F.col(seq).alias("_given_at")
     )
     slots = stored_count.join(given, ["equipo", "dorsal"], "full")
-    own = holders.select(F.col("jugador").alias("nombre"), "dorsal")
-
-    r = repeats.join(offered.select(seq, "_offer_overflow"), seq, "left")
-
-    def blocked(number_col: str, tag: str) -> DataFrame:
-        s = slots.select(
-            "equipo",
-            F.col("dorsal").alias(number_col),
-            F.col("_stored_n").alias(f"_{tag}_n"),
-            F.col("_given_to").alias(f"_{tag}_to"),
-            F.col("_given_at").alias(f"_{tag}_at"),
-        )
-        o = own.select("nombre", F.col("dorsal").alias(number_col), F.lit(1).alias(f"_{tag}_own"))
-        return s, o
-
-    for number_col, tag in (("pref", "p"), ("alt", "a")):
-        s, o = blocked(number_col, tag)
-        r = r.join(s, ["equipo", number_col], "left").join(o, ["nombre", number_col], "left")
-        own_here = F.when(
-            F.col("_stored_team").eqNullSafe(F.col("equipo")) & F.col(f"_{tag}_own").isNotNull(), 1
-        ).otherwise(0)
-        by_stored = F.coalesce(F.col(f"_{tag}_n"), F.lit(0)) - own_here > 0
-        by_new = F.coalesce((F.col(f"_{tag}_at") < F.col(seq)) & (F.col(f"_{tag}_to") != F.col("nombre")), F.lit(False))
-        r = r.withColumn(f"_{tag}_blocked", by_stored | by_new)
-
+    r = repeats.join(overflow.select(seq, "_offer_overflow"), seq, "left")
+    for number, tag in (("pref", "p"), ("alt", "a")):
+        s = slots.select("equipo", F.col("dorsal").alias(number), "_stored_n", "_given_to", "_given_at")
+        own = core.select("equipo", F.col("jugador").alias("nombre"), F.col("dorsal").alias(number), F.lit(1).alias("_own")).distinct()
+        r = r.join(s, ["equipo", number], "left").join(own, ["equipo", "nombre", number], "left")
+        by_stored = F.coalesce("_stored_n", F.lit(0)) - F.coalesce("_own", F.lit(0)) > 0
+        by_new = F.coalesce((F.col("_given_at") < F.col(seq)) & (F.col("_given_to") != F.col("nombre")), F.lit(False))
+        r = r.withColumn(f"_{tag}_blocked", by_stored | by_new).drop("_stored_n", "_given_to", "_given_at", "_own")
     offer = (
         F.when(~F.col("_p_blocked"), F.col("pref"))
         .when(F.col("alt").isNotNull() & ~F.col("_a_blocked"), F.col("alt"))
         .otherwise(F.col("_offer_overflow"))
     )
-    r = r.withColumn("_offer", offer.cast("int"))
-    holds = own.unionByName(numbered.select("nombre", "dorsal")).distinct()
-    holds = holds.select("nombre", F.col("dorsal").alias("_offer"), F.lit(True).alias("_holds"))
-    r = r.join(holds, ["nombre", "_offer"], "left")
-    reason = F.when(F.col("_holds").isNotNull(), F.lit(REPEAT_SAME_NUMBER)).otherwise(F.lit(REPEAT_OTHER_NUMBER))
-    return r.select(seq, "nombre", "equipo", F.col("_offer").alias("offered"), reason.alias("reason"))
+    return r.select(seq, offer.cast("int").alias("_offer"))
+
+
+def decided(offered: DataFrame, held: DataFrame, who: list[str], seq: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The outcome of rows with ``_pre``, ``_status`` and ``_offer``.  A repeat is
+    harmless if the name holds the number it is offered: one of ``held``, or the one
+    that its accepted row received."""
+    given = offered.filter(F.col("_status") == ACCEPTED).select(*who, F.col("_offer").alias("dorsal"))
+    holds = given.unionByName(held).distinct().withColumnRenamed("dorsal", "_offer").withColumn("_holds", F.lit(True))
+    rows = offered.join(holds, [*who, "_offer"], "left")
+    repeat = F.when(F.col("_holds"), F.lit(REPEAT_SAME_NUMBER)).otherwise(F.lit(REPEAT_OTHER_NUMBER))
+    reason = F.coalesce("_pre", F.when(F.col("_status") == REPEAT, repeat).when(F.col("_status") == NULL_TEAM, F.lit(NULL_TEAM)))
+    dorsal = F.when(F.col("_status") == ACCEPTED, F.col("_offer"))
+    result = rows.select(seq, *keep, "nombre", "equipo", dorsal.alias("dorsal"), reason.alias("reason"))
+    return result.withColumn("fatal", F.coalesce(F.col("reason").isin(*FATAL_REASONS), F.lit(False)))
 
 
 def load_outcome(
