@@ -12,7 +12,7 @@ transfer flows need each transfer's previous team.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantilla.operators.allocate import allocate, team_numbers
@@ -21,27 +21,25 @@ from plantilla.operators.validate import classify_position
 from plantilla.session import materialize
 
 COPY_KEY = ["nombre", "kind", "to_equipo", "effective_on"]
-MOVES = "nombre string, kind string, from_equipo string, to_equipo string, effective_on date, recorded_at timestamp, exit_id bigint"
-FREED = "equipo string, dorsal int, effective_on date"
 
 
 def _event_key() -> F.Column:
     return F.struct("effective_on", "recorded_at", "exit_id")
 
 
+def first_recordings(exits: DataFrame) -> DataFrame:
+    """Releases, and transfers with a destination, without later copies; ``_key`` is their order."""
+    ev = exits.filter((F.col("kind") == "release") | ((F.col("kind") == "transfer") & F.col("to_equipo").isNotNull()))
+    firsts = ev.groupBy(*COPY_KEY).agg(F.min(F.struct("recorded_at", "exit_id")).alias("_first"))
+    ev = firsts.select(*COPY_KEY, F.col("_first.recorded_at").alias("recorded_at"), F.col("_first.exit_id").alias("exit_id"))
+    return ev.withColumn("_key", _event_key())
+
+
 def applicable_events(players: DataFrame, exits: DataFrame, day=None) -> DataFrame:
     """Events that take effect (on or before ``day`` if given) for stored players,
     with copies removed and events after the player's release dropped."""
-    ev = exits
-    if day is not None:
-        ev = ev.filter(F.col("effective_on") <= F.lit(day))
-    ev = ev.filter(
-        (F.col("kind") == "release") | ((F.col("kind") == "transfer") & F.col("to_equipo").isNotNull())
-    )
-    ev = ev.join(players.select("nombre"), "nombre", "left_semi")
-    firsts = ev.groupBy(*COPY_KEY).agg(F.min(F.struct("recorded_at", "exit_id")).alias("_first"))
-    ev = firsts.select(*COPY_KEY, F.col("_first.recorded_at").alias("recorded_at"), F.col("_first.exit_id").alias("exit_id"))
-    ev = ev.withColumn("_key", _event_key())
+    ev = exits if day is None else exits.filter(F.col("effective_on") <= F.lit(day))
+    ev = first_recordings(ev.join(players.select("nombre"), "nombre", "left_semi"))
     released = ev.filter(F.col("kind") == "release").groupBy("nombre").agg(F.min("_key").alias("_release"))
     ev = ev.join(released, "nombre", "left")
     return ev.filter(F.col("_release").isNull() | (F.col("_key") <= F.col("_release")))
@@ -63,22 +61,31 @@ def apply_squad_exits(players: DataFrame, numbers: DataFrame, exits: DataFrame,
     return after, nums
 
 
-def applied_moves(players: DataFrame, exits: DataFrame) -> DataFrame:
-    """Every applied release and transfer with the team the player left (``MOVES``).
+def with_neighbour(events: DataFrame, who: list[str], columns: list[str], step: int) -> DataFrame:
+    """Add ``_near``: the ``columns`` of the event ``step`` places on in the same
+    player's order, NULL if there is none.
 
-    A player leaves the destination of their previous transfer, else the stored
-    team.  The events are numbered in one global order by (player, event); range
+    The events are numbered in one global order by (player, event); range
     partitioning spreads even one player's events over many tasks, and the
-    previous event is then the row numbered one less, found by an equi-join on
-    that unique number."""
+    neighbour is then found by an equi-join on that unique number."""
+    ranked = global_row_number(events, [*who, "_key"], "_rn")
+    near = ranked.select((F.col("_rn") - step).alias("_rn"), F.struct(*who).alias("_whose"), F.struct(*columns).alias("_near"))
+    linked = ranked.join(near, "_rn", "left")
+    return linked.withColumn("_near", F.when(F.col("_whose") == F.struct(*who), F.col("_near"))).drop("_rn", "_whose")
+
+
+def with_team_left(events: DataFrame, who: list[str]) -> DataFrame:
+    """Applied releases and transfers with the team that the player left: the
+    destination of their previous transfer, else the team ``_stored``."""
+    linked = with_neighbour(events.select(*who, "kind", "_key", "to_equipo", "_stored"), who, ["to_equipo"], -1)
+    left = F.when(F.col("_near").isNotNull(), F.col("_near.to_equipo")).otherwise(F.col("_stored"))
+    return linked.select(*who, "kind", left.alias("from_equipo"), "to_equipo", "_key", "_key.*")
+
+
+def applied_moves(players: DataFrame, exits: DataFrame) -> DataFrame:
+    """Every applied release and transfer of stored players with the team they left."""
     ev = applicable_events(players, exits)
-    ev = ev.join(players.select("nombre", F.col("equipo").alias("_stored")), "nombre")
-    ranked = global_row_number(ev.select("nombre", "kind", "_key", "to_equipo", "_stored"), [F.col("nombre"), F.col("_key")], "_rn")
-    prev = ranked.select((F.col("_rn") + 1).alias("_rn"), F.col("nombre").alias("_prev_nombre"), F.col("to_equipo").alias("_prev_to"))
-    linked = ranked.join(prev, "_rn", "left")
-    same = F.col("_prev_nombre").isNotNull() & (F.col("_prev_nombre") == F.col("nombre"))
-    left = F.when(same, F.col("_prev_to")).otherwise(F.col("_stored"))
-    return linked.select("nombre", "kind", left.alias("from_equipo"), "to_equipo", "_key.*")
+    return with_team_left(ev.join(players.select("nombre", F.col("equipo").alias("_stored")), "nombre"), ["nombre"])
 
 
 def transfer_flows(players: DataFrame, exits: DataFrame) -> DataFrame:
@@ -87,24 +94,6 @@ def transfer_flows(players: DataFrame, exits: DataFrame) -> DataFrame:
     return transfers.groupBy("from_equipo", "to_equipo").agg(F.count(F.lit(1)).alias("transfers"))
 
 
-def freed_numbers(players: DataFrame, numbers: DataFrame, exits: DataFrame) -> DataFrame:
-    """Each number that an applied event leaves without a holder in the player's old
-    team (``FREED``).  Numbers travel with a transferred player."""
-    moves = applied_moves(players, exits).withColumn("_key", _event_key())
-    moves = moves.filter((F.col("kind") == "release") | (F.col("from_equipo") != F.col("to_equipo")))
-    moves = moves.join(numbers.select(F.col("jugador").alias("nombre"), "dorsal").distinct(), "nombre")
-    step = lambda team, change: moves.filter(F.col(team).isNotNull()).select(
-        F.col(team).alias("equipo"), "dorsal", "_key", F.lit(change).cast("long").alias("_change")
-    )
-    changes = materialize(step("from_equipo", -1).unionByName(step("to_equipo", 1)))
-    held = team_numbers(players, numbers).join(changes, ["equipo", "dorsal"], "left_semi")
-    start = held.groupBy("equipo", "dorsal").agg(F.count(F.lit(1)).alias("_change"))
-    # a window sees the moves of one number of one team; its holders so far come first
-    order = Window.partitionBy("equipo", "dorsal").orderBy(F.col("_key").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
-    left = changes.unionByName(start, allowMissingColumns=True).withColumn("_left", F.sum("_change").over(order))
-    return left.filter((F.col("_change") == -1) & (F.col("_left") == 0)).select("equipo", "dorsal", "_key.effective_on")
-
-
 def duplicate_exit_events(exits: DataFrame) -> DataFrame:
     """Later copies of each exit event, paired with the first recording."""
     firsts = exits.groupBy(*COPY_KEY).agg(F.min(F.struct("recorded_at", "exit_id")).alias("_first"))

@@ -11,7 +11,7 @@ from plantilla.plans import feed, loads, season
 from plantilla.sources import tables
 from sequential_model import run_load
 
-SCALE = "sf0.001"
+SCALES = ["sf0.001", "odd"]
 
 
 def first_copies(events):
@@ -35,6 +35,15 @@ class Replay:
         self.events = first_copies([r.asDict() for r in tables.exits(spark, folder).collect()])
         self.rules = [tuple(r) for r in tables.rules(spark, folder).select("label", "pref", "alt").collect()]
         self.counts, self.freed, self.moved = defaultdict(Counter), [], {}
+        self.times, self.open = [], {(n, d): None for n, own in self.numbers.items() for d in own}
+
+    def end(self, event, team):
+        """Close the times of a player who leaves ``team``; a transfer opens new ones."""
+        for d in self.numbers[event["nombre"]]:
+            since = self.open.pop((event["nombre"], d))
+            self.times.append((event["nombre"], team, d, since, event["effective_on"], event["kind"]))
+            if event["kind"] == "transfer":
+                self.open[event["nombre"], d] = event["effective_on"]
 
     def held(self, team, number):
         return [n for n, t in self.team.items() if t == team and number in self.numbers[n]]
@@ -44,6 +53,8 @@ class Replay:
         if name not in self.team or (event["kind"] == "transfer" and to is None):
             return
         old, own = self.team[name], set(self.numbers[name])
+        if old != to:
+            self.end(event, old)
         if event["kind"] == "release":
             del self.team[name], self.numbers[name]
             self.counts[old]["released"] += 1
@@ -54,20 +65,21 @@ class Replay:
             self.counts[to]["transfers_in"] += 1
         self.freed += [(old, d, event["effective_on"]) for d in own if not self.held(old, d)]
 
-    def sign(self, record):
+    def sign(self, record, day):
         """The load's rules for one record on the squad as it stands."""
         pairs = [(n, d) for n, own in self.numbers.items() for d in own]
         number, reason = run_load([record], self.rules, list(self.team.items()), pairs)[record["arrival_id"]]
         if reason is None:
             self.team[record["nombre"]] = record["equipo"]
             self.numbers[record["nombre"]] = {number}
+            self.open[record["nombre"], number] = day
             self.counts[record["equipo"]]["signed"] += 1
         return number, reason
 
 
-@pytest.fixture(scope="module")
-def replayed(spark, data_root):
-    folder = f"{data_root}/{SCALE}"
+@pytest.fixture(scope="module", params=SCALES)
+def replayed(request, spark, data_root):
+    folder = f"{data_root}/{request.param}"
     squad = Replay(spark, folder)
     before, waiting, latest, outcome, given = Counter(squad.team.values()), list(squad.events), None, {}, Counter()
     for r in tables.raw_records(tables.feed(spark, folder)).orderBy("arrival_id").collect():
@@ -75,24 +87,32 @@ def replayed(spark, data_root):
         day = latest.date()
         while waiting and waiting[0]["effective_on"] <= day:
             squad.leave(waiting.pop(0))
-        number, reason = outcome[r["arrival_id"]] = squad.sign(r.asDict())
+        number, reason = outcome[r["arrival_id"]] = squad.sign(r.asDict(), day)
         if reason is None and any(t == r["equipo"] and d == number and e.strftime("%Y%m") == day.strftime("%Y%m") for t, d, e in squad.freed):
             given[r["equipo"], day.strftime("%Y-%m")] += 1
     for event in waiting:
         squad.leave(event)
-    return squad, before, outcome, given
+    return squad, before, outcome, given, folder
 
 
-def test_numbers_are_given_again_only_once_freed(spark, data_root, replayed):
-    found = season.season_replay(spark, f"{data_root}/{SCALE}").collect()
+@pytest.mark.parametrize("rows_per_bucket", [1 << 20, 150])
+def test_numbers_are_given_again_only_once_freed(spark, replayed, rows_per_bucket):
+    found = season.run_season(spark, replayed[4], rows_per_bucket).outcome.collect()
     assert {r["arrival_id"]: (r["dorsal"], r["reason"]) for r in found} == replayed[2]
     assert len(found) == len(replayed[2])
 
 
-def test_balance(spark, data_root, replayed):
-    squad, before, _, _ = replayed
+def test_history(spark, replayed):
+    squad = replayed[0]
+    still = [(n, squad.team[n], d, since, None, None) for (n, d), since in squad.open.items()]
+    want = Counter(t for t in squad.times + still if t[3] is None or t[4] is None or t[3] < t[4])
+    assert Counter(tuple(r) for r in season.squad_history(spark, replayed[4]).collect()) == want
+
+
+def test_balance(spark, replayed):
+    squad, before, _, _, folder = replayed
     after = Counter(squad.team.values())
-    rows = season.season_balance_by_team(spark, f"{data_root}/{SCALE}").collect()
+    rows = season.season_balance_by_team(spark, folder).collect()
     assert {r["equipo"] for r in rows} == set(before) | set(after) | set(squad.counts)
     for r in rows:
         assert (r["players_before"], r["players_after"]) == (before[r["equipo"]], after[r["equipo"]])
@@ -100,10 +120,10 @@ def test_balance(spark, data_root, replayed):
     assert sum(r["value_before"] for r in rows) == sum(p["valor"] or Decimal(0) for p in squad.players.values())
 
 
-def test_churn(spark, data_root, replayed):
-    squad, _, _, given = replayed
+def test_churn(spark, replayed):
+    squad, _, _, given, folder = replayed
     freed = Counter((team, day.strftime("%Y-%m")) for team, _, day in squad.freed)
-    rows = season.number_churn_by_team(spark, f"{data_root}/{SCALE}").collect()
+    rows = season.number_churn_by_team(spark, folder).collect()
     assert {(r["equipo"], r["mes"]): (r["freed"], r["given_again"]) for r in rows} == {k: (n, given[k]) for k, n in freed.items()}
 
 
