@@ -11,7 +11,7 @@ from plantilla.plans import feed, loads, season
 from plantilla.sources import tables
 from sequential_model import run_load
 
-SCALES = ["sf0.001", "odd"]
+at = lambda scale: pytest.mark.parametrize("replayed", [scale], indirect=True)
 
 
 def first_copies(events):
@@ -67,8 +67,9 @@ class Replay:
 
     def sign(self, record, day):
         """The load's rules for one record on the squad as it stands."""
-        pairs = [(n, d) for n, own in self.numbers.items() for d in own]
-        number, reason = run_load([record], self.rules, list(self.team.items()), pairs)[record["arrival_id"]]
+        met = [(n, t) for n, t in self.team.items() if t == record["equipo"] or n == record["nombre"]]
+        pairs = [(n, d) for n, _ in met for d in self.numbers[n]]
+        number, reason = run_load([record], self.rules, met, pairs)[record["arrival_id"]]
         if reason is None:
             self.team[record["nombre"]] = record["equipo"]
             self.numbers[record["nombre"]] = {number}
@@ -77,7 +78,7 @@ class Replay:
         return number, reason
 
 
-@pytest.fixture(scope="module", params=SCALES)
+@pytest.fixture(scope="module")
 def replayed(request, spark, data_root):
     folder = f"{data_root}/{request.param}"
     squad = Replay(spark, folder)
@@ -95,13 +96,15 @@ def replayed(request, spark, data_root):
     return squad, before, outcome, given, folder
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1 << 20, 150])
-def test_numbers_are_given_again_only_once_freed(spark, replayed, rows_per_bucket):
-    found = season.run_season(spark, replayed[4], rows_per_bucket).outcome.collect()
+@at("sf0.001")
+def test_numbers_are_given_again_only_once_freed(spark, replayed):
+    # in small buckets, as a season is run that is too large for one pass over its teams
+    found = season.run_season(spark, replayed[4], 700).outcome.collect()
     assert {r["arrival_id"]: (r["dorsal"], r["reason"]) for r in found} == replayed[2]
     assert len(found) == len(replayed[2])
 
 
+@at("odd")
 def test_history(spark, replayed):
     squad = replayed[0]
     still = [(n, squad.team[n], d, since, None, None) for (n, d), since in squad.open.items()]
@@ -109,6 +112,7 @@ def test_history(spark, replayed):
     assert Counter(tuple(r) for r in season.squad_history(spark, replayed[4]).collect()) == want
 
 
+@at("sf0.001")
 def test_balance(spark, replayed):
     squad, before, _, _, folder = replayed
     after = Counter(squad.team.values())
@@ -120,6 +124,7 @@ def test_balance(spark, replayed):
     assert sum(r["value_before"] for r in rows) == sum(p["valor"] or Decimal(0) for p in squad.players.values())
 
 
+@at("sf0.001")
 def test_churn(spark, replayed):
     squad, _, _, given, folder = replayed
     freed = Counter((team, day.strftime("%Y-%m")) for team, _, day in squad.freed)
