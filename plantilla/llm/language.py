@@ -6,7 +6,9 @@ then four, down to one.  The scores of all words of a text add up, and the share
 of the best language among all is the confidence.
 
 The tables are learned from a bounded sample of labelled texts
-(``texts_per_language``), so they fit in a worker's memory whatever the corpus.
+(``texts_per_language``).  Every language keeps its own commonest words and n-grams,
+an equal share of ``most_terms`` and 2,000 at least, so the tables fit in a worker's
+memory and a language with few texts loses nothing to the larger ones.
 
 A text that is null or has no letter is ``und`` with score 0, and so is every
 text when nothing was labelled.
@@ -14,7 +16,6 @@ text when nothing was labelled.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import repeat
@@ -22,7 +23,8 @@ from itertools import repeat
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import regex
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantilla.llm.runs import totals
@@ -30,7 +32,7 @@ from plantilla.llm.samples import fold, per_label_sample
 from plantilla.llm.work import per_worker, prepare, written
 from plantilla.sources.tables import read_table
 
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 LONGEST_GRAM = 5
 UNKNOWN = "und"
 
@@ -122,8 +124,8 @@ class TextScorer:
         return [(self.model.languages[b], float(s)) if n else (UNKNOWN, 0.0) for b, s, n in zip(best, share, counts)]
 
 
-def learn(labelled: DataFrame, key: str, text: str, lang: str, texts_per_language: int = 5000, most_terms: int = 80_000) -> LanguageModel:
-    """A model from texts with a language; at most ``most_terms`` words and as many n-grams are kept."""
+def learn(labelled: DataFrame, key: str, text: str, lang: str, texts_per_language: int = 5000, most_terms: int = 160_000) -> LanguageModel:
+    """A model from texts with a language."""
 
     @F.pandas_udf("array<string>")
     def split(texts: pd.Series) -> pd.Series:
@@ -135,8 +137,10 @@ def learn(labelled: DataFrame, key: str, text: str, lang: str, texts_per_languag
         "language-words",
     )
     gram_counts = counts.select("lang", "term", "n").mapInArrow(count_grams, "lang string, term string, n long").groupBy("lang", "term").agg(F.sum("n").alias("n"))
-    commonest = lambda table: table.filter("n > 1").orderBy(F.desc("n"), "term", "lang").limit(most_terms).toPandas()
     languages = sorted(r[0] for r in counts.select("lang").distinct().collect())
+    share = max(2000, most_terms // max(1, len(languages)))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "term"))
+    commonest = lambda table: table.withColumn("place", place).filter(F.col("place") <= share).drop("place").toPandas()
     return LanguageModel(languages, commonest(counts), commonest(gram_counts))
 
 
@@ -166,15 +170,20 @@ def fit_and_predict(docs: DataFrame, key: str = "doc_id", text: str = "text", la
     return predict(docs, text, learn(docs.filter(fold(key, folds) != held_out), key, text, lang))
 
 
-def known_language_documents(docs: DataFrame, **columns) -> DataFrame:
-    """``docs`` without texts whose language is ``und``.  A low share is no reason to
-    drop a text: short ones have it when their words are common to several languages."""
-    names = {"lang": "_lang_pred", "score": "_lang_score"}
-    key, text, lang = (columns.get(k, d) for k, d in (("key", "doc_id"), ("text", "text"), ("lang", "lang")))
+def known_language_documents(
+    docs: DataFrame, languages: list[str] | None = None, key: str = "doc_id", text: str = "text", lang: str = "lang"
+) -> DataFrame:
+    """``docs`` in one of ``languages``, by default in any that was learned; the
+    predicted language fills ``lang`` where it is null.  A low share is no reason to
+    drop a text: short ones have it when their words are common to several languages.
+    Where nothing is labelled, all texts with a letter stay as they are."""
     prepare(docs.sparkSession)
     model = learn(docs, key, text, lang)
-    found = predict(docs, text, model, **names)
-    return found.filter(F.col("_lang_pred") != UNKNOWN).select(*docs.columns)
+    if not model.languages:
+        return docs.filter(F.col(text).rlike(r"\p{L}"))
+    found = predict(docs, text, model, "_lang_pred", "_lang_score")
+    wanted = F.col("_lang_pred").isin(languages) if languages else F.col("_lang_pred") != UNKNOWN
+    return found.filter(wanted).withColumn(lang, F.coalesce(lang, "_lang_pred")).select(*docs.columns)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
