@@ -37,6 +37,7 @@ INLINE = {
 }
 CONTAINERS = {"article", "div", "main", "section", "td"}
 ARTICLES = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: What these hold is never text of the page.
 NO_TEXT = {
     "audio", "button", "canvas", "iframe", "noscript", "object", "script", "select", "style", "svg", "template", "textarea",
@@ -69,16 +70,17 @@ def general_path(parent: str, tag: str, classes: str) -> str:
     return blake2b(path.encode("utf-8", "surrogatepass"), digest_size=12).hexdigest()
 
 
-def own_names(given: dict[str, str | None]) -> set[str]:
-    """The listed words that name an element by its classes and id."""
-    found = set()
-    for name in f"{given.get('class') or ''} {given.get('id') or ''}".lower().split():
+def own_names(given: dict[str, str | None], anchor: bool = False) -> set[str]:
+    """The listed words that name an element by its classes and id.  The id of an
+    ``anchor`` is made from a title, so it only counts when it names comments."""
+    found, by_id = set(), own_names({"class": given["id"]}) if given.get("id") else set()
+    for name in (given.get("class") or "").lower().split():
         parts = re.split(r"[^a-z]+", name)
         while len(parts) > 1 and parts[-1] in PARTS:
             parts.pop()
         if parts[-1] in DROPPED_NAMES and not name.startswith(NOT_THE_THING):
             found.add(parts[-1])
-    return found
+    return found | (by_id & COMMENT_NAMES if anchor else by_id)
 
 
 class Element(NamedTuple):
@@ -129,7 +131,8 @@ class PageReader(HTMLParser):
     def _element(self, around: int, tag: str, given: dict[str, str | None]) -> Element | None:
         """The element, if it holds text of its own or may have to go."""
         outer = self.elements[around]
-        names = own_names(given) if given and tag != "html" else set()
+        anchor = tag in HEADINGS or tag == "section" and outer.in_article
+        names = own_names(given, anchor) if given and tag != "html" else set()
         marked = tag in DROPPED or "hidden" in given or given.get("role") in DROPPED_ROLES or bool(names)
         if tag in ARTICLES and not self.n_open["article"] or tag == "header" and outer.in_article:
             marked = False
@@ -170,6 +173,8 @@ class PageReader(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag in NO_TEXT:  # or all that follows would be silent
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:

@@ -64,3 +64,13 @@ def test_odd_pages(spark):
     text = {r["page_id"]: r["text"] for r in found.collect()}
     assert text[1] == text[2] == "" and text[3] == "no tags &am <b>" and text[None] == "x" and len(text[5].split("\n\n")) == 20_000
     assert main_text.extract_text(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_self_closed_tags_and_generated_ids():
+    read = lambda page: main_text.text_at(main_text.read_page(page), None)
+    story = "the story " * 30
+    for tag in sorted(main_text.VOID | main_text.NO_TEXT):
+        page = f"<article><h1><{tag} class='icon'/>Title</h1><p>{story}<{tag}/></p><{tag} src='v'/><p>The end.</p></article>"
+        assert read(page) == f"Title\n\n{story.strip()}\n\nThe end.", tag
+    page = f"<article><h2 id='cookies'>Cookies</h2><p>{story}</p><section id='sharing'><p>How to share.</p></section><section id='comments'><p>Nice!</p></section></article>"
+    assert read(page) == f"Cookies\n\n{story.strip()}\n\nHow to share."
