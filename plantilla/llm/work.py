@@ -42,8 +42,9 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 
 def row_key(df: DataFrame):
-    """A 64-bit hash over all columns of a row, to find the row again."""
-    return F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    """A 128-bit digest over all columns of a row, maps included, to find the row
+    again.  A null column is told from an empty one and from a null neighbour."""
+    return F.unhex(F.md5(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
 
 
 def join_hot(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:

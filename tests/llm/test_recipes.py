@@ -1,6 +1,6 @@
 from collections import defaultdict
 
-from plantilla.llm import recipes
+from plantilla.llm import recipes, simhash
 
 
 def test_chunks_join_to_the_text_and_are_shared():
@@ -34,3 +34,9 @@ def test_chunks_that_share_a_hash_stay_apart(spark):
     docs = spark.createDataFrame([(i, f"text {i % 300}") for i in range(600)], "doc_id long, text string")
     # one-byte hashes: nearly every hash stands for several chunks
     check(docs, recipes.equal_texts(docs, hash_bytes=1).collect())
+
+
+def test_rows_that_differ_in_nulls_or_hold_maps(spark):
+    docs = spark.createDataFrame([(1, None, "x", {"a": 1}), (1, "x", None, {"a": 1}), (2, "y", None, None)], "doc_id long, text string, note string, more map<string, int>")
+    assert recipes.distinct_documents(docs).count() == 3
+    assert simhash.one_of_each_group(docs).count() == 3
