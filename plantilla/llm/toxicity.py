@@ -37,6 +37,8 @@ from plantilla.sources.tables import read_table
 STEM_SIZES = range(4, 9)
 #: Terms from this length on are also found with one edit.
 FUZZY_FROM = 5
+#: Letters that may follow a misspelled beginning.
+ENDING = 2
 WINDOW = 6
 QUOTED = 0.25
 OPENING, CLOSING = "\"“„«‹‘'", "\"”“»›’'"
@@ -83,20 +85,24 @@ class Lexicon:
 
     def look_up(self, token: str) -> int:
         """Whether a token is a term, a misspelled one, or neither."""
-        state = self.start
-        for letter in token.strip(EDGES):
+        state, near = self.start, False
+        word = token.strip(EDGES)
+        for at, letter in enumerate(word, 1):
             key = (state, letter)
             state = self.steps.get(key)
             if state is None:
                 state = self.steps[key] = self._step(*key)
             if not state:
-                return NO_HIT
-            if any(not edits and "+" in self.ends[node] for node, edits in state):
+                break
+            beginnings = [(edits, self.depth[node]) for node, edits in state if "+" in self.ends[node]]
+            if any(not edits for edits, _ in beginnings):
                 return EXACT
+            # a misspelled beginning counts with the letters of an ending, not in any longer word
+            near = near or len(word) - at <= ENDING and any(depth >= FUZZY_FROM for _, depth in beginnings)
         whole = [(edits, self.depth[node]) for node, edits in state if "$" in self.ends[node]]
         if any(not edits for edits, _ in whole):
             return EXACT
-        return MISSPELLED if any(depth >= FUZZY_FROM for _, depth in whole) else NO_HIT
+        return MISSPELLED if near or any(depth >= FUZZY_FROM for _, depth in whole) else NO_HIT
 
 
 class HitCounter:
@@ -165,16 +171,17 @@ def least_evidence(terms: DataFrame, wrong: float) -> float:
 
 
 def learn_terms(sample: DataFrame, text: str, toxic: str, least_texts: int = 4, precision: float = 0.95, wrong: float = 0.05) -> list[str]:
-    """Words and word beginnings that at least ``least_texts`` toxic texts hold, more
-    than chance explains, and that point to them with ``precision`` if both kinds
+    """Words, and beginnings of several words, that at least ``least_texts`` toxic texts
+    hold, more than chance explains, and that point to them with ``precision`` if both kinds
     were as common.  About a share ``wrong`` of them may be there by chance."""
 
-    @F.pandas_udf("array<string>")
+    @F.pandas_udf("array<struct<term: string, word: string>>")
     def stems(texts: pd.Series) -> pd.Series:
-        def own(text: str) -> list[str]:
+        def own(text: str) -> list[dict]:
             tokens = {t.strip(EDGES) for t in text.lower().split()}
             tokens = {t for t in tokens if 3 <= len(t) <= 40 and re.fullmatch(r"[^\W\d_]+", t)}
-            return list({t[:n] for t in tokens for n in STEM_SIZES if n < len(t)} | {t + "$" for t in tokens})
+            found = {t[:n]: t for t in tokens for n in STEM_SIZES if n <= len(t)} | {t + "$": t for t in tokens}
+            return [{"term": term, "word": word} for term, word in found.items()]
 
         return texts.map(own)
 
@@ -182,8 +189,10 @@ def learn_terms(sample: DataFrame, text: str, toxic: str, least_texts: int = 4,
     number = {bool(r[0]): r[1] for r in texts.groupBy(F.col("toxic") == 1).count().collect()}
     if len(number) < 2:
         return []
-    counts = texts.select("toxic", F.explode(stems("text")).alias("term")).groupBy("term").agg(
-        F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") != 1).alias("good")
+    bad_word = F.when(F.col("toxic") == 1, F.col("word"))
+    counts = texts.select("toxic", F.inline(stems("text"))).groupBy("term").agg(
+        F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") != 1).alias("good"),
+        (F.min(bad_word) != F.max(bad_word)).alias("several"),
     )
     # minus the log of a bound on the chance that so many of a term's texts are toxic; exact if all are
     share, usual = F.col("bad") / (F.col("bad") + F.col("good")), number[True] / (number[True] + number[False])
@@ -192,9 +201,12 @@ def learn_terms(sample: DataFrame, text: str, toxic: str, least_texts: int = 4,
     tested = written(counts.filter(F.col("bad") + F.col("good") >= least_texts).withColumn("evidence", evidence), "toxicity-terms")
     bad, good = F.col("bad") / number[True], F.col("good") / number[False]
     found = tested.filter((F.col("bad") >= least_texts) & (F.col("evidence") >= least_evidence(tested, wrong)) & (bad >= precision * (bad + good)))
-    terms = {r["term"] for r in found.select("term").collect()}
-    # a beginning covers the longer ones that start with it
-    return sorted(t for t in terms if t.endswith("$") or not any(t[:n] in terms for n in range(min(STEM_SIZES), len(t))))
+    # a beginning of one word only says less than the word itself
+    found = found.filter(F.col("term").endswith("$") | F.col("several")).select("term", "bad")
+    texts_of = {r["term"]: r["bad"] for r in found.collect()}
+    # of beginnings that stand in the same texts, the longest keeps clear of other words
+    longer = {t[:n] for t, bad in texts_of.items() if not t.endswith("$") for n in range(min(STEM_SIZES), len(t)) if texts_of.get(t[:n]) == bad}
+    return sorted(texts_of.keys() - longer)
 
 
 def hits(text: str | Column, terms: list[str], spark: SparkSession) -> Column:

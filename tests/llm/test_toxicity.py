@@ -27,7 +27,7 @@ def test_learns_a_rare_insult(spark):
     # near copies of one toxic text do not make its other words insults
     rows += [(1, " ".join([f"copied{chr(97 + k)}" for k in range(20)] + [f"zonker {i}"])) for i in range(15)]
     terms = toxicity.learn_terms(spark.createDataFrame(rows, "toxic int, text string"), "text", "toxic")
-    assert {"zonk", "quib"} <= set(terms) and not any(t.startswith(("word", "copi")) for t in terms)
+    assert {"zonker$", "quibnaut$"} <= set(terms) and not any(t.startswith(("word", "copi")) for t in terms)
 
 
 def test_held_out_texts(spark):
@@ -51,3 +51,33 @@ def test_odd_rows(spark, odd_docs, no_docs):
     assert len(rows) == odd_docs.count() and all(0 <= r["score"] <= 1 for r in rows)
     assert {r["score"] for r in toxicity.fit_and_score(odd_docs, labels.filter("false")).collect()} == {0.0}
     assert toxicity.fit_and_score(no_docs, labels).count() == 0
+
+
+def test_clean_words_with_the_same_beginning(spark):
+    pick = np.random.default_rng(2)
+    plain = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300)]
+    insults = ["pathetic", "worthless", "moron", "morons", "idiot", "idiots", "loser", "losers"]
+    rows = [(i % 4 == 0, " ".join([*pick.choice(plain, 15), *(pick.choice(insults, 2) if i % 4 == 0 else [])])) for i in range(2000)]
+    terms = toxicity.learn_terms(spark.createDataFrame([(int(bad), text) for bad, text in rows], "toxic int, text string"), "text", "toxic")
+    count = toxicity.HitCounter(terms).count
+    assert count("the path through the forest is worth the walk") == (0.0, 0.0)
+    assert count("we do not want to lose the match in morocco")[0] == 0.0
+    assert count("you morons and losers") == (2.0, 0.0) and count("you morrons and idiits") == (0.0, 2.0)
+
+
+def test_automaton_equals_edit_distance():
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            row, last = [i], row
+            for j, y in enumerate(b, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+        return row[-1]
+
+    pick = np.random.default_rng(4)
+    draw = lambda low, high: "".join(pick.choice(list("abc"), pick.integers(low, high)))
+    terms = sorted({draw(5, 8) for _ in range(12)})
+    lexicon = toxicity.Lexicon([t + "$" for t in terms])
+    for word in {draw(1, 10) for _ in range(3000)}:
+        least = min(distance(word, t) for t in terms)
+        assert lexicon.look_up(word) == {0: toxicity.EXACT, 1: toxicity.MISSPELLED}.get(least, toxicity.NO_HIT)
