@@ -74,7 +74,7 @@ class Pair:
         self.size = self.pieces.get_piece_size()
         name = self.pieces.id_to_piece
         self.second = Side([bytes([int(name(i)[3:5], 16)]) if self.pieces.is_byte(i) else name(i).replace("▁", " ").encode() for i in range(self.size)])
-        self.runs = PieceRuns(self._encode_new)
+        self.runs = PieceRuns(self._encode_new, limit=1_000_000)
 
     def _encode_new(self, stretches: list[str]) -> tuple[np.ndarray, np.ndarray]:
         own = [e.ids for e in self.tokenizer.encode_batch_fast(stretches, add_special_tokens=False)]
