@@ -4,7 +4,8 @@ Weighted fair queueing over a shuffled corpus: a document's virtual finish time
 is the number of its source's words up to and with it, divided by the source's
 target.  All passes over all documents are range-sorted by finish time and cut
 where the total budget is reached, so every source comes near its target, and
-any prefix of the sorted mix is in proportion too.
+any prefix of the sorted mix is in proportion too.  At the cut, a source's next
+document is added, or its last one left out, if that brings it nearer to its target.
 
 Texts are never moved.  Within a source the order is a hash of the document, so
 the cut is a pair of hash limits per source, applied where the text is read.
@@ -85,18 +86,41 @@ def finish_times(sized: DataFrame, targets: DataFrame, passes: int) -> DataFrame
 
 
 def cut_at_budget(times: DataFrame, words: float) -> DataFrame:
-    """The part of the globally sorted mix that fits ``words``."""
+    """The globally sorted mix; ``taken`` marks the part that fits ``words``."""
     by = ["finish", "place", "lane"]
     ordered = written(times.repartitionByRange(*by).sortWithinPartitions(*by).withColumn("_part", F.spark_partition_id()), "mix-order")
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
     parts = ordered.groupBy("_part").agg(F.sum("size").alias("own")).withColumn("start", F.coalesce(F.sum("own").over(before), F.lit(0)))
     last = parts.filter(F.col("start") + F.col("own") > words).orderBy("_part").first()
     if last is None:
-        return ordered
+        return ordered.withColumn("taken", F.lit(True))
     upto = F.sum("size").over(Window.orderBy(*by).rowsBetween(Window.unboundedPreceding, 0))  # within the partition of the cut
     edge = ordered.filter(F.col("_part") == last["_part"]).withColumn("_upto", upto + last["start"])
-    fits = edge.filter(F.col("_upto") <= words).drop("_upto")
-    return ordered.filter(F.col("_part") < last["_part"]).unionByName(fits)
+    edge = edge.withColumn("taken", F.col("_upto") <= words).drop("_upto")
+    others = ordered.filter(F.col("_part") != last["_part"]).withColumn("taken", F.col("_part") < last["_part"])
+    return others.unionByName(edge)
+
+
+def last_places(mix: DataFrame, targets: DataFrame, passes: int) -> DataFrame:
+    """Per source and pass, the last place that the mix takes (``limits``)."""
+    at = F.struct("turn", "place", "size")
+    cut = mix.groupBy("lane").agg(
+        *[F.max(F.when(F.col("taken") & (F.col("turn") == k), F.col("place"))).alias(f"_{k}") for k in range(passes)],
+        F.coalesce(F.sum(F.when(F.col("taken"), F.col("size"))), F.lit(0)).alias("words"),
+        F.max(F.when(F.col("taken"), at)).alias("last"),
+        F.min(F.when(~F.col("taken"), at)).alias("next"),
+    )
+    short = F.col("target") - F.col("words")
+    more = F.coalesce(F.abs(short - F.col("next.size")) < F.abs(short), F.lit(False))
+    less = F.coalesce(F.abs(short + F.col("last.size")) < F.abs(short), F.lit(False))
+
+    def limit(k: int) -> Column:
+        added = F.when(more & (F.col("next.turn") == k), F.col("next.place"))
+        return added.when(less & (F.col("last.turn") == k), F.col("last.place") - 1).otherwise(F.col(f"_{k}"))
+
+    return targets.join(cut, "lane", "left").select(
+        "lane", "source_size", "target", F.array(*[limit(k) for k in range(passes)]).alias("limits")
+    )
 
 
 def mix_plan(
@@ -121,11 +145,8 @@ def mix_plan(
         source_targets(sized.groupBy("lane").agg(F.sum("size").alias("source_size")), weights, budget, max_passes), "mix-targets"
     )
     total = targets.agg(F.sum("target")).first()[0] or 0.0
-    taken = cut_at_budget(finish_times(sized.filter("size > 0"), targets, max_passes), total)
-    last = taken.groupBy("lane").agg(*[F.max(F.when(F.col("turn") == k, F.col("place"))).alias(f"_{k}") for k in range(max_passes)])
-    plan = targets.join(last, "lane", "left").select(
-        "lane", "source_size", "target", F.array(*[f"_{k}" for k in range(max_passes)]).alias("limits")
-    )
+    mix = cut_at_budget(finish_times(sized.filter("size > 0"), targets, max_passes), total)
+    plan = last_places(mix, targets, max_passes)
     return sized, written(plan, "mix-plan")
 
 

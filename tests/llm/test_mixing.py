@@ -55,3 +55,13 @@ def test_odd_rows_and_empty_tables(odd_docs, no_docs):
     assert mixed.columns == odd_docs.columns
     assert {r["doc_id"] for r in mixed.select("doc_id").collect()}.isdisjoint({3, 4, 5})
     assert mixing.mix_documents(no_docs).count() == 0
+
+
+def test_a_long_document_at_the_cut_goes_to_the_nearer_side(spark):
+    # invented: "long" has few documents of 1,000 words, the others many short ones
+    rows = [(i, "w " * 1000, "long") for i in range(9)] + [(100 + i, "w " * 5, "ab"[i % 2]) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    sized, plan = mixing.mix_plan(docs)
+    taken = sized.join(plan, "lane").groupBy("lane", "target").agg(F.sum(F.col("size") * mixing.times_taken(F.col("place"), F.col("limits"))).alias("n"))
+    off = {r["lane"]: abs(r["n"] - r["target"]) for r in taken.collect()}
+    assert off["=long"] <= 500 and max(off.values()) <= 1000
