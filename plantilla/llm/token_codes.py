@@ -214,7 +214,7 @@ def read_documents(segments: DataFrame) -> DataFrame:
                 )
 
     rows = segments.mapInArrow(unpack, "part int, segment int, key long, _before long, n_tokens long, ids binary")
-    starts = F.broadcast(written(segment_starts(segments), "segment-starts"))
+    starts = written(segment_starts(segments), "segment-starts")  # its size tells Spark whether to broadcast it
     return rows.join(starts, ["part", "segment"]).select("key", (F.col("start") + F.col("_before")).alias("start"), "n_tokens", "ids")
 
 
