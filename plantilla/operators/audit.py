@@ -103,19 +103,34 @@ def multi_number_players(players: DataFrame, numbers: DataFrame) -> DataFrame:
 
 
 def store_integrity_report(players: DataFrame, numbers: DataFrame) -> DataFrame:
-    """One row per consistency check with the number of rows it finds."""
-    checks = [
-        ("shared_numbers", shared_numbers(players, numbers)),
-        ("repeated_assignments", repeated_assignments(players, numbers)),
-        ("orphan_numbers", orphan_numbers(players, numbers)),
-        ("players_without_number", players_without_number(players, numbers)),
-        ("multi_number_players", multi_number_players(players, numbers)),
-    ]
-    out = None
-    for name, df in checks:
-        part = df.agg(F.count(F.lit(1)).alias("found")).select(F.lit(name).alias("check_name"), "found")
-        out = part if out is None else out.unionByName(part)
-    return out
+    """One row per consistency check with the number of rows it finds.
+
+    Players and numbers, each counted once with their copies, are joined a single
+    time.  What a check counts is then told by the group of a team's number or by
+    that of a player."""
+    p = players.groupBy("nombre", "equipo").agg(F.count(F.lit(1)).alias("_players"))
+    n = numbers.groupBy("jugador", "dorsal").agg(F.count(F.lit(1)).alias("_copies"))
+    pairs = p.join(n, p.nombre == n.jugador, "full")
+    held = F.when(F.col("_copies").isNotNull(), F.col("_players"))  # null unless both sides are there
+    groups = pairs.groupingSets([["equipo", "dorsal"], ["nombre", "equipo"]], "equipo", "dorsal", "nombre").agg(
+        F.grouping("nombre").alias("_of_number"),
+        F.count(held).alias("_holders"),
+        F.sum(held).alias("_held"),
+        F.count_if(held * F.col("_copies") > 1).alias("_repeated"),
+        F.count_if(F.col("_players").isNull()).alias("_orphans"),
+        F.sum(F.when(F.col("_copies").isNull(), F.col("_players"))).alias("_without"),
+    )
+    of_number = F.col("_of_number") == 1
+    shared = of_number & F.col("equipo").isNotNull() & F.col("dorsal").isNotNull() & (F.col("_holders") > 1)
+    found = {
+        "shared_numbers": F.sum(F.when(shared, F.col("_held"))),
+        "repeated_assignments": F.sum(F.when(of_number, F.col("_repeated"))),
+        "orphan_numbers": F.sum(F.when(of_number, F.col("_orphans"))),
+        "players_without_number": F.sum(F.when(of_number, F.col("_without"))),
+        "multi_number_players": F.count_if(~of_number & (F.col("_held") > 1)),
+    }
+    checks = [F.struct(F.lit(name).alias("check_name"), F.coalesce(name, F.lit(0)).cast("long").alias("found")) for name in found]
+    return groups.agg(*[count.alias(name) for name, count in found.items()]).select(F.inline(F.array(*checks)))
 
 
 def team_number_usage(players: DataFrame, numbers: DataFrame) -> DataFrame:
