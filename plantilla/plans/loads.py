@@ -14,7 +14,7 @@ from plantilla.operators.validate import coerce_types
 from plantilla.schema import LOAD_RESULT_COLUMNS, PLAYER_FIELDS, STORE_SCHEMA
 from plantilla.session import apply_recommended_conf, materialize, run_dir
 from plantilla.sources import tables
-from plantilla.sources.store import SquadStore, combined_squad, split_squad
+from plantilla.sources.store import SquadStore, combined_squad
 
 
 class FatalRowsError(RuntimeError):
@@ -70,7 +70,8 @@ def load_records(
     # one small row per batch, cheap to recompute from the input where used
     batches = typed.select(F.col(batch).cast("long").alias("batch_id")).distinct()
     # of the squad, only the batch's own names and teams matter; they are read once
-    players, numbers = split_squad(materialize(concerned(store.rows(but=(source, batches)), typed)))
+    near = materialize(concerned(store.rows_near(typed, but=(source, batches)), typed))
+    players, numbers = near.select("nombre", "equipo"), near.filter("dorsal IS NOT NULL").select(F.col("nombre").alias("jugador"), "dorsal")
     keep_cols = tuple(dict.fromkeys((batch,) + tuple(keep)))
     outcome = materialize(evaluate_load(typed, rules, players, numbers, seq=seq, keep=keep_cols))
     if on_error == "fail":

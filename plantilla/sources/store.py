@@ -10,13 +10,19 @@ accepts nothing, a load that stopped half-way leaves no trace, and equal batch
 numbers from different sources never meet.  A rewrite of the whole squad (after
 releases and transfers) goes to a new version folder; the current version is the
 highest one whose write completed.
+
+A load has to know who bears its records' names and which numbers its teams hold.
+A squad larger than one bucket therefore keeps a second, narrow table of names,
+teams and numbers, once in hash buckets of the name and once in those of the team.
+A load reads only the buckets of its own names and teams.  The buckets are cut
+anew when the squad has grown fourfold.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantilla.schema import PLAYER_FIELDS, STORE_SCHEMA
@@ -24,10 +30,20 @@ from plantilla.schema import PLAYER_FIELDS, STORE_SCHEMA
 #: Load id of the rows that a store begins with.
 STORED = "stored"
 
+#: Bytes of the squad that one bucket of the lookup table stands for.
+BYTES_PER_BUCKET = 64 * 2**20
+#: The numbers of the buckets that a load reads come to the driver, so there are at most so many.
+MOST_BUCKETS = 10_000
+#: What players are looked up by.
+LOOKED_UP_BY = ("nombre", "equipo")
+LOOKUP_SCHEMA = "nombre string, equipo string, dorsal int, batch_id bigint, load_id string, looked_up_by string, bucket int"
+
+
 class SquadStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, bytes_per_bucket: int = BYTES_PER_BUCKET):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.bytes_per_bucket = bytes_per_bucket
 
     # paths -----------------------------------------------------------------
     def _fs(self):
@@ -39,17 +55,19 @@ class SquadStore:
         fs, jvm = self._fs()
         return fs.exists(jvm.org.apache.hadoop.fs.Path(path))
 
-    def _versions(self) -> list[int]:
+    def _folders(self, prefix: str, finished: bool = True) -> list[str]:
+        """What follows ``prefix`` in the names of folders, by default only of those
+        whose write completed."""
         fs, jvm = self._fs()
         root = jvm.org.apache.hadoop.fs.Path(self.root)
         if not fs.exists(root):
             return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("squad-v") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[len("squad-v"):]))
-        return sorted(found)
+        paths = [status.getPath() for status in fs.listStatus(root) if status.getPath().getName().startswith(prefix)]
+        done = lambda path: fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
+        return sorted(path.getName()[len(prefix):] for path in paths if not finished or done(path))
+
+    def _versions(self, finished: bool = True) -> list[int]:
+        return sorted(int(number) for number in self._folders("squad-v", finished))
 
     def exists(self) -> bool:
         return bool(self._versions())
@@ -98,6 +116,30 @@ class SquadStore:
             return self.spark.createDataFrame([], schema)
         return self._visible(self.spark.read.schema(schema).parquet(self.squad_path), but)
 
+    def rows_near(self, records: DataFrame, but: tuple[str, DataFrame] | None = None) -> DataFrame:
+        """``nombre, equipo, dorsal`` of all stored rows that share a name or a team
+        with ``records``, and of some others.  A row may come twice."""
+        lookup = self._lookup()
+        if lookup is None:
+            return self.rows(but).select("nombre", "equipo", "dorsal")
+        path, buckets = lookup
+        wanted = {by: [] for by in LOOKED_UP_BY}
+        for row in records.select(places(buckets)).distinct().collect():
+            wanted[row["looked_up_by"]].append(row["bucket"])
+        table = self.spark.read.schema(LOOKUP_SCHEMA).parquet(path)
+        by_name, by_team = [(F.col("looked_up_by") == by) & F.col("bucket").isin(wanted[by]) for by in LOOKED_UP_BY]
+        return self._visible(table.filter(by_name | by_team), but).select("nombre", "equipo", "dorsal")
+
+    def _lookup(self) -> tuple[str, int] | None:
+        """Folder and number of buckets of the current version's finest lookup table."""
+        versions = self._versions()
+        prefix = f"lookup-v{versions[-1] if versions else 1:05d}-"
+        found = [(int(name.split("-")[0]), name) for name in self._folders(prefix)]
+        if not found:
+            return None
+        buckets, name = max(found)
+        return f"{self.root}/{prefix}{name}", buckets
+
     @staticmethod
     def _ddl(schema) -> str:
         return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
@@ -132,19 +174,47 @@ class SquadStore:
         them current for all its ``batches``, also those that accept nothing."""
         load_id = uuid.uuid4().hex
         self._add(accepted.select(*STORE_SCHEMA.fieldNames()), load_id, self.squad_path)
+        lookup = self._lookup()
+        if lookup is not None:
+            write_lookup(accepted.withColumn("load_id", F.lit(load_id)), *lookup)
         self._add(outcome.filter(F.col("reason").isNotNull()), load_id, self.quarantine_path)
         self._add(outcome, load_id, self.outcome_path)
         done = batches.select(F.lit(source).alias("source"), F.col("batch_id").cast("long"), F.lit(load_id).alias("load_id")).distinct()
         done.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(self.commits_path)
+        self._cut_buckets()
+
+    def _cut_buckets(self) -> None:
+        """Write the lookup table once the squad outgrows a bucket, and again in finer
+        buckets each time it has grown fourfold."""
+        fs, jvm = self._fs()
+        size = fs.getContentSummary(jvm.org.apache.hadoop.fs.Path(self.squad_path)).getLength()
+        buckets = min(MOST_BUCKETS, size // self.bytes_per_bucket)
+        lookup = self._lookup()
+        if buckets < (2 if lookup is None else min(MOST_BUCKETS, 4 * lookup[1])) or lookup is not None and lookup[1] == buckets:
+            return
+        rows = self.spark.read.schema(f"{self._ddl(STORE_SCHEMA)}, load_id string").parquet(self.squad_path)
+        write_lookup(rows, f"{self.root}/lookup-v{self._versions()[-1]:05d}-{buckets}-{uuid.uuid4().hex}", buckets)
 
     def rewrite(self, squad_rows: DataFrame) -> None:
         """Write a whole new version of the squad.  Earlier versions stay as they are,
         so the rows may be read from them while they are written."""
-        versions = self._versions()
-        nxt = (versions[-1] + 1) if versions else 1
-        path = f"{self.root}/squad-v{nxt:05d}"
+        versions = self._versions(finished=False)
+        path = f"{self.root}/squad-v{(versions[-1] if versions else 0) + 1:05d}"
         rows = squad_rows if "load_id" in squad_rows.columns else squad_rows.withColumn("load_id", F.lit(STORED))
         self._by_batch(rows.select(*STORE_SCHEMA.fieldNames(), "load_id")).write.partitionBy("batch_id").parquet(path)
+        self._cut_buckets()
+
+
+def places(buckets: int) -> Column:
+    """The buckets of a row, as rows of ``looked_up_by`` and ``bucket``."""
+    bucket = lambda by: F.pmod(F.xxhash64(by), F.lit(buckets)).cast("int").alias("bucket")
+    return F.inline(F.array(*[F.struct(F.lit(by).alias("looked_up_by"), bucket(by)) for by in LOOKED_UP_BY]))
+
+
+def write_lookup(rows: DataFrame, path: str, buckets: int) -> None:
+    """Add squad rows to a lookup table, each under its name and under its team."""
+    placed = rows.select("nombre", "equipo", "dorsal", "batch_id", "load_id", places(buckets)).hint("rebalance", "looked_up_by", "bucket")
+    placed.write.mode("append").partitionBy("looked_up_by", "bucket").parquet(path)
 
 
 def split_squad(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
