@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from plantilla.functions.rounding import rounded_max, rounded_mean
 from plantilla.operators.ordered import global_row_number
+from plantilla.session import materialize
 
 MEASURES = ["qty", "prom_edad", "prom_altura", "valor_maximo"]
+BY_FOOT = ["pie", "mes_fichaje"]
+BY_TEAM = ["equipo"]
 
 
 def _check_day(dia) -> dt.date:
@@ -88,16 +91,22 @@ def _for_each_day(players: DataFrame, days: list[dt.date], inclusive: bool = Tru
     return signed.withColumn("dia", F.explode(F.filter(F.array(*[F.lit(d) for d in days]), meets)))
 
 
-def _foot_months(players: DataFrame, days: list[dt.date]) -> DataFrame:
-    rows = _for_each_day(players, days).filter(F.col("pie").isNotNull() & F.col("valor").isNotNull())
+def _profiles(players: DataFrame, days: list[dt.date], *groupings: list[str]) -> DataFrame:
+    """Profiles of the players with a value, by each of ``groupings`` in one pass.
+    The columns of the other groupings are NULL; ``_by`` is the place of a row's own."""
+    rows = _for_each_day(players.filter(F.col("valor").isNotNull()), days)
     rows = rows.withColumn("mes_fichaje", F.date_format("fichado", "yyyy-MM"))
-    groups = group_profile(rows, ["dia", "pie", "mes_fichaje"], date_col=None)
-    return number_within_group(groups, ["dia", "pie"], "mes_fichaje")
+    own = F.coalesce(*[F.when(F.grouping(keys[0]) == 0, F.lit(place)) for place, keys in enumerate(groupings)])
+    sets = rows.groupingSets([["dia", *keys] for keys in groupings], "dia", *[key for keys in groupings for key in keys])
+    return _complete(sets.agg(own.alias("_by"), F.min("fichado").alias("fecha_minima_fichaje"), *profile_measures()))
 
 
-def _teams(players: DataFrame, days: list[dt.date]) -> DataFrame:
-    rows = _for_each_day(players.filter(F.col("valor").isNotNull()), days)
-    return rank_by_value(group_profile(rows, ["dia", "equipo"], "fecha_minima_fichaje"), "valor_maximo", "equipo")
+def _foot_months(profiles: DataFrame) -> DataFrame:
+    return number_within_group(profiles.filter(F.col("pie").isNotNull()), ["dia", "pie"], "mes_fichaje")
+
+
+def _teams(profiles: DataFrame) -> DataFrame:
+    return rank_by_value(profiles, "valor_maximo", "equipo")
 
 
 def _numbers(players: DataFrame, numbers: DataFrame, days: list[dt.date], limit: int) -> DataFrame:
@@ -111,12 +120,12 @@ def _numbers(players: DataFrame, numbers: DataFrame, days: list[dt.date], limit:
 
 def foot_month_stats(players: DataFrame, dia) -> DataFrame:
     """Section 1: signed on or after ``dia`` with a foot and a value, by foot and month."""
-    return _foot_months(players, [_check_day(dia)]).select("pie", "mes_fichaje", *MEASURES, "linea")
+    return _foot_months(_profiles(players, [_check_day(dia)], BY_FOOT)).select("pie", "mes_fichaje", *MEASURES, "linea")
 
 
 def team_stats(players: DataFrame, dia) -> DataFrame:
     """Section 2: signed on or after ``dia`` with a value, by team, ranked by top value."""
-    return _teams(players, [_check_day(dia)]).select("equipo", "fecha_minima_fichaje", *MEASURES, "linea")
+    return _teams(_profiles(players, [_check_day(dia)], BY_TEAM)).select("equipo", "fecha_minima_fichaje", *MEASURES, "linea")
 
 
 def number_stats(players: DataFrame, numbers: DataFrame, dia, limit: int = 13) -> DataFrame:
@@ -135,8 +144,11 @@ def player_analysis(players: DataFrame, numbers: DataFrame, dia) -> DataFrame:
 def player_analysis_series(players: DataFrame, numbers: DataFrame, days: list[dt.date]) -> DataFrame:
     """``player_analysis`` for each cut-off date in ``days``, with a ``dia`` column.
 
-    Each section reads the squad once for all dates."""
+    The squad is read once for the foot and the team section of all dates, and once
+    for the number section."""
     days = [_check_day(d) for d in days]
+    # both sections number these groups, of which there are far fewer than players
+    profiles = materialize(_profiles(players, days, BY_FOOT, BY_TEAM))
     first_day = F.date_format("fecha_minima_fichaje", "yyyy-MM-dd")
 
     def section(number: int, groups: DataFrame, variable: str, fecha: Column) -> DataFrame:
@@ -144,8 +156,8 @@ def player_analysis_series(players: DataFrame, numbers: DataFrame, days: list[dt
         return groups.select("dia", F.lit(number).alias("seccion"), named, fecha.alias("fecha"), *MEASURES, "linea")
 
     return (
-        section(1, _foot_months(players, days), "pie", F.col("mes_fichaje"))
-        .unionByName(section(2, _teams(players, days), "equipo", first_day))
+        section(1, _foot_months(profiles.filter("_by = 0")), "pie", F.col("mes_fichaje"))
+        .unionByName(section(2, _teams(profiles.filter("_by = 1")), "equipo", first_day))
         .unionByName(section(3, _numbers(players, numbers, days, 13), "dorsal", first_day))
     )
 

@@ -10,6 +10,7 @@ from fixtures import TWO_SQUADS, empty_squad, records, rules
 from plantilla.operators import audit, report
 from plantilla.operators.evaluate import evaluate_load
 from plantilla.operators.validate import coerce_types
+from plantilla.sources import tables
 
 
 def load(spark, text, players=None, numbers=None, first_id=1):
@@ -173,3 +174,10 @@ def test_audits(spark):
     rep = [tuple(r) for r in audit.repeated_assignments(players, doubled).collect()]
     assert rep == [("Norte", "n4", 2, 2)]
     assert audit.shared_numbers(players, doubled).count() == 0
+
+
+def test_foot_and_team_profiles_come_from_one_scan(spark, data_root):
+    players, _ = tables.squad(spark, f"{data_root}/sf0.01")
+    profiles = report._profiles(players, [dt.date(2022, 1, 1)], report.BY_FOOT, report.BY_TEAM)
+    assert {r["_by"] for r in profiles.select("_by").distinct().collect()} == {0, 1}
+    assert profiles._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
