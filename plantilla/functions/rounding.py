@@ -18,11 +18,19 @@ def rounded_mean(column: str, places: int, input_scale: int, out_type: str) -> C
     group has no values.  ``places`` must be at least ``input_scale``."""
     factor = 10**places
     units = f"cast(sum(cast(`{column}` as decimal(38,{input_scale})) * {factor}) as decimal(38,0))"
-    n = f"cast(count(`{column}`) as decimal(38,0))"
+    return _rounded(units, f"count(`{column}`)", places, out_type)
+
+
+def rounded_quotient(total: str, count: str, places: int, out_type: str) -> Column:
+    """The mean of ``count`` values that add up to ``total``, both columns, rounded as
+    by ``rounded_mean``; NULL when there are no values."""
+    return _rounded(f"cast(`{total}` * {10**places} as decimal(38,0))", f"`{count}`", places, out_type)
+
+
+def _rounded(units: str, count: str, places: int, out_type: str) -> Column:
+    n = f"cast({count} as decimal(38,0))"
     whole = f"sign({units}) * ((2 * abs({units}) + {n}) div (2 * {n}))"
-    return F.expr(
-        f"CASE WHEN count(`{column}`) > 0 THEN cast(cast({whole} as decimal(38,0)) / {10 ** places} as {out_type}) END"
-    )
+    return F.expr(f"CASE WHEN {count} > 0 THEN cast(cast({whole} as decimal(38,0)) / {10 ** places} as {out_type}) END")
 
 
 def rounded_max(column: str) -> Column:

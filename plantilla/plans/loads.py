@@ -14,7 +14,7 @@ from plantilla.operators.validate import coerce_types
 from plantilla.schema import LOAD_RESULT_COLUMNS, PLAYER_FIELDS, STORE_SCHEMA
 from plantilla.session import apply_recommended_conf, materialize, run_dir
 from plantilla.sources import tables
-from plantilla.sources.store import SquadStore, combined_squad
+from plantilla.sources.store import STORED, SquadStore, combined_squad
 
 
 class FatalRowsError(RuntimeError):
@@ -166,6 +166,32 @@ def apply_squad_exits(spark: SparkSession, folder: str) -> DataFrame:
     return players.select("nombre", "equipo", "posicion")
 
 
+def report_changes_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the feed one delivery batch at a time and show what each one changed in the
+    players report: every group with new players, as it stands after the batch."""
+    from plantilla.operators.report_parts import changes_by_batch
+    from plantilla.plans import REPORT_DAY
+
+    store = new_store(spark, folder, "report-changes")
+    store.report_parts(REPORT_DAY)  # kept from here on
+    load_batches(store, typed_feed(spark, folder), tables.rules(spark, folder))
+    return changes_by_batch(store.report_parts(REPORT_DAY), STORED)
+
+
+def compact_saved_squad(spark: SparkSession, folder: str, runs: int = 3) -> DataFrame:
+    """Let a saved squad grow over several loads and the exits, then merge its files and
+    remove replaced versions.  Returns the squad as read afterwards."""
+    store = new_store(spark, folder, "compacted")
+    typed, rules = materialize(typed_feed(spark, folder)), tables.rules(spark, folder)
+    first, last = typed.agg(F.min("batch_no"), F.max("batch_no")).first()
+    for run in range(runs if first is not None else 0):
+        start, end = (first + (last + 1 - first) * part // runs for part in (run, run + 1))
+        load_records(store, typed.filter((F.col("batch_no") >= start) & (F.col("batch_no") < end)), rules)
+    apply_exits(store, tables.exits(spark, folder))
+    store.compact()
+    return store.squad().select("nombre", "equipo", "posicion", "dorsal")
+
+
 def repair_shared_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the exits, make numbers unique in every team again and write the squad
     with its new numbers.  Returns the numbers that were replaced."""

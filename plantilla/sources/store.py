@@ -11,6 +11,15 @@ numbers from different sources never meet.  A rewrite of the whole squad (after
 releases and transfers) goes to a new version folder; the current version is the
 highest one whose write completed.
 
+A change of a few players, such as a day's transfers, leaves all these files as
+they are.  It adds a change set, which holds the players' rows as they stand now.
+Readers take a player's rows from the latest change set that has them.  After
+``MOST_CHANGE_SETS`` the squad is written anew with the changes in place.
+
+A players report can be kept beside the squad.  Each load then adds what its own
+players contribute to the report's groups, and the report is merged from these
+parts without reading the squad.
+
 A load has to know who bears its records' names and which numbers its teams hold.
 A squad larger than one bucket therefore keeps a second, narrow table of names,
 teams and numbers, once in hash buckets of the name and once in those of the team.
@@ -25,6 +34,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantilla.operators.report_parts import contributions
 from plantilla.schema import PLAYER_FIELDS, STORE_SCHEMA
 
 #: Load id of the rows that a store begins with.
@@ -34,6 +44,8 @@ STORED = "stored"
 BYTES_PER_BUCKET = 64 * 2**20
 #: The numbers of the buckets that a load reads come to the driver, so there are at most so many.
 MOST_BUCKETS = 10_000
+#: Change sets beside the squad before it is written anew.
+MOST_CHANGE_SETS = 50
 #: What players are looked up by.
 LOOKED_UP_BY = ("nombre", "equipo")
 LOOKUP_SCHEMA = "nombre string, equipo string, dorsal int, batch_id bigint, load_id string, looked_up_by string, bucket int"
@@ -44,6 +56,7 @@ class SquadStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.bytes_per_bucket = bytes_per_bucket
+        self._made: list[tuple[int, str]] = []
 
     # paths -----------------------------------------------------------------
     def _fs(self):
@@ -72,10 +85,19 @@ class SquadStore:
     def exists(self) -> bool:
         return bool(self._versions())
 
+    @property
+    def version(self) -> int:
+        return max(self._versions(), default=1)
+
     @property
     def squad_path(self) -> str:
-        versions = self._versions()
-        return f"{self.root}/squad-v{versions[-1] if versions else 1:05d}"
+        return f"{self.root}/squad-v{self.version:05d}"
+
+    def _new_folder(self, name: str, version: int) -> str:
+        """The path of a folder that this object is about to write for a version."""
+        path = f"{self.root}/{name}"
+        self._made.append((version, path))
+        return path
 
     @property
     def quarantine_path(self) -> str:
@@ -114,7 +136,38 @@ class SquadStore:
         schema = f"{self._ddl(STORE_SCHEMA)}, load_id string"
         if not self._versions():
             return self.spark.createDataFrame([], schema)
-        return self._visible(self.spark.read.schema(schema).parquet(self.squad_path), but)
+        return self._changed(self._visible(self.spark.read.schema(schema).parquet(self.squad_path), but), but)
+
+    def _change_sets(self) -> list[str]:
+        return self._folders(f"changes-v{self.version:05d}-")
+
+    def _changed(self, rows: DataFrame, but: tuple[str, DataFrame] | None = None) -> DataFrame:
+        """``rows`` with the players of the change sets as these have them.  A player is
+        known by name and load, so one who left and was loaded again is another."""
+        sets = self._change_sets()
+        if not sets:
+            return rows
+        who = ["nombre", "load_id"]
+        schema = f"{self._ddl(STORE_SCHEMA)}, load_id string, gone boolean, change_set int"
+        found = self.spark.read.schema(schema).parquet(*[f"{self.root}/changes-v{self.version:05d}-{name}" for name in sets])
+        latest = found.groupBy(*who).agg(F.max("change_set").alias("change_set"))
+        now = found.join(latest, [*who, "change_set"]).filter(~F.col("gone"))
+        return rows.join(latest, who, "left_anti").unionByName(self._visible(now, but).select(*rows.columns))
+
+    def rows_of(self, names: DataFrame) -> DataFrame:
+        """The stored rows of the players in ``names`` (``nombre``).  In a squad with
+        buckets, their batches are looked up first and only those are read."""
+        names = names.select("nombre").distinct()
+        lookup = self._lookup()
+        if lookup is None:
+            return self.rows().join(names, "nombre", "left_semi")
+        path, buckets = lookup
+        own = names.select(places(buckets, ["nombre"])).distinct().collect()
+        table = self.spark.read.schema(LOOKUP_SCHEMA).parquet(path)
+        table = table.filter((F.col("looked_up_by") == "nombre") & F.col("bucket").isin([row["bucket"] for row in own]))
+        batches = table.join(names, "nombre", "left_semi").select("batch_id").distinct()
+        squad = self.spark.read.schema(f"{self._ddl(STORE_SCHEMA)}, load_id string").parquet(self.squad_path)
+        return self._changed(self._visible(squad.join(batches, "batch_id", "left_semi"))).join(names, "nombre", "left_semi")
 
     def rows_near(self, records: DataFrame, but: tuple[str, DataFrame] | None = None) -> DataFrame:
         """``nombre, equipo, dorsal`` of all stored rows that share a name or a team
@@ -128,12 +181,12 @@ class SquadStore:
             wanted[row["looked_up_by"]].append(row["bucket"])
         table = self.spark.read.schema(LOOKUP_SCHEMA).parquet(path)
         by_name, by_team = [(F.col("looked_up_by") == by) & F.col("bucket").isin(wanted[by]) for by in LOOKED_UP_BY]
-        return self._visible(table.filter(by_name | by_team), but).select("nombre", "equipo", "dorsal")
+        near = table.filter(by_name | by_team).select("nombre", "equipo", "dorsal", "batch_id", "load_id")
+        return self._changed(self._visible(near, but), but).select("nombre", "equipo", "dorsal")
 
     def _lookup(self) -> tuple[str, int] | None:
         """Folder and number of buckets of the current version's finest lookup table."""
-        versions = self._versions()
-        prefix = f"lookup-v{versions[-1] if versions else 1:05d}-"
+        prefix = f"lookup-v{self.version:05d}-"
         found = [(int(name.split("-")[0]), name) for name in self._folders(prefix)]
         if not found:
             return None
@@ -158,6 +211,21 @@ class SquadStore:
     def quarantine(self) -> DataFrame:
         return self._visible(self.spark.read.option("mergeSchema", "true").parquet(self.quarantine_path))
 
+    def _reports(self) -> dict[str, str]:
+        """The folders of the reports kept on the squad as it stands, by cut-off date."""
+        state = f"v{self.version:05d}-{len(self._change_sets())}-"
+        return {name[:10]: f"{self.root}/report-{state}{name}" for name in self._folders(f"report-{state}")}
+
+    def report_parts(self, dia) -> DataFrame:
+        """What each load adds to the players report since ``dia``.  The first call reads
+        the squad, as does the first one after exits; from then on loads add their parts."""
+        day = str(dia)
+        if day not in self._reports():
+            name = f"report-v{self.version:05d}-{len(self._change_sets())}-{day}-{uuid.uuid4().hex}"
+            parts = contributions(*split_squad(self.rows()), dia)
+            self._by_batch(parts).write.partitionBy("batch_id").parquet(self._new_folder(name, self.version))
+        return self._visible(self.spark.read.parquet(self._reports()[day]))
+
     # writing ---------------------------------------------------------------
     @staticmethod
     def _by_batch(df: DataFrame) -> DataFrame:
@@ -173,10 +241,14 @@ class SquadStore:
         """Add a load's accepted players and the outcome of its rows, then make
         them current for all its ``batches``, also those that accept nothing."""
         load_id = uuid.uuid4().hex
+        if not self._exists(self.squad_path):
+            self._new_folder("squad-v00001", 1)
         self._add(accepted.select(*STORE_SCHEMA.fieldNames()), load_id, self.squad_path)
         lookup = self._lookup()
         if lookup is not None:
             write_lookup(accepted.withColumn("load_id", F.lit(load_id)), *lookup)
+        for day, path in self._reports().items():
+            self._add(contributions(*split_squad(accepted.withColumn("load_id", F.lit(load_id))), day), load_id, path)
         self._add(outcome.filter(F.col("reason").isNotNull()), load_id, self.quarantine_path)
         self._add(outcome, load_id, self.outcome_path)
         done = batches.select(F.lit(source).alias("source"), F.col("batch_id").cast("long"), F.lit(load_id).alias("load_id")).distinct()
@@ -193,22 +265,51 @@ class SquadStore:
         if buckets < (2 if lookup is None else min(MOST_BUCKETS, 4 * lookup[1])) or lookup is not None and lookup[1] == buckets:
             return
         rows = self.spark.read.schema(f"{self._ddl(STORE_SCHEMA)}, load_id string").parquet(self.squad_path)
-        write_lookup(rows, f"{self.root}/lookup-v{self._versions()[-1]:05d}-{buckets}-{uuid.uuid4().hex}", buckets)
+        write_lookup(rows, self._new_folder(f"lookup-v{self.version:05d}-{buckets}-{uuid.uuid4().hex}", self.version), buckets)
+
+    def change(self, before: DataFrame, after: DataFrame) -> None:
+        """Replace the rows of the players in ``before`` by those in ``after``, both as
+        ``rows`` has them.  Players missing from ``after`` leave the squad."""
+        prefix = f"changes-v{self.version:05d}-"
+        place = 1 + max((int(name.split("-")[0]) for name in self._folders(prefix, finished=False)), default=0)
+        columns = [*STORE_SCHEMA.fieldNames(), "load_id"]
+        gone = before.dropDuplicates(["nombre", "load_id"]).join(after, ["nombre", "load_id"], "left_anti")
+        rows = after.select(*columns, F.lit(False).alias("gone")).unionByName(gone.select(*columns, F.lit(True).alias("gone")))
+        rows = rows.withColumn("change_set", F.lit(place)).hint("rebalance")
+        rows.write.parquet(self._new_folder(f"{prefix}{place:06d}-{uuid.uuid4().hex}", self.version))
+        if len(self._change_sets()) >= MOST_CHANGE_SETS:
+            self.rewrite(self.rows())
 
     def rewrite(self, squad_rows: DataFrame) -> None:
         """Write a whole new version of the squad.  Earlier versions stay as they are,
         so the rows may be read from them while they are written."""
         versions = self._versions(finished=False)
-        path = f"{self.root}/squad-v{(versions[-1] if versions else 0) + 1:05d}"
+        version = (versions[-1] if versions else 0) + 1
+        path = self._new_folder(f"squad-v{version:05d}", version)
         rows = squad_rows if "load_id" in squad_rows.columns else squad_rows.withColumn("load_id", F.lit(STORED))
         self._by_batch(rows.select(*STORE_SCHEMA.fieldNames(), "load_id")).write.partitionBy("batch_id").parquet(path)
         self._cut_buckets()
 
+    def compact(self) -> None:
+        """Write the squad anew with one file for each batch of usual size, without the
+        rows of replaced loads and with all change sets in place.
+
+        Readers that began earlier go on with the version they read, so that one stays.
+        Still older versions are removed if this object wrote them; what other sessions
+        wrote is left to whoever keeps the folder."""
+        replaced = self.version
+        self.rewrite(self.rows())
+        fs, jvm = self._fs()
+        for version, path in self._made:
+            if version < replaced:
+                fs.delete(jvm.org.apache.hadoop.fs.Path(path), True)
+        self._made = [(version, path) for version, path in self._made if version >= replaced]
+
 
-def places(buckets: int) -> Column:
+def places(buckets: int, looked_up_by=LOOKED_UP_BY) -> Column:
     """The buckets of a row, as rows of ``looked_up_by`` and ``bucket``."""
     bucket = lambda by: F.pmod(F.xxhash64(by), F.lit(buckets)).cast("int").alias("bucket")
-    return F.inline(F.array(*[F.struct(F.lit(by).alias("looked_up_by"), bucket(by)) for by in LOOKED_UP_BY]))
+    return F.inline(F.array(*[F.struct(F.lit(by).alias("looked_up_by"), bucket(by)) for by in looked_up_by]))
 
 
 def write_lookup(rows: DataFrame, path: str, buckets: int) -> None:

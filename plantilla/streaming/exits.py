@@ -13,8 +13,9 @@ from plantilla.streaming.feed import _path_exists, micro_batch, write_micro_batc
 
 
 def start_apply_exits(stream: DataFrame, store: SquadStore, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Apply each micro-batch of exit events to the players they name; all other
-    players stay as they are, whenever they were loaded.
+    """Apply each micro-batch of exit events to the players they name.  Only these
+    players are read from the squad and written, as a change set; the files of the
+    squad stay as they are.
 
     An event may be recorded after later ones have been applied.  So a player is
     kept as they stood before their first event, with the log of events since, and
@@ -27,17 +28,16 @@ def start_apply_exits(stream: DataFrame, store: SquadStore, checkpoint: str, ava
             return
         spark, name = batch.sparkSession, micro_batch(batch, epoch)
         write_micro_batch(batch.withColumn("applied", F.current_timestamp()), name, log)
-        events = materialize(spark.read.parquet(log))
-        own = events.filter(F.col("micro_batch") == name)
-        named = own.select("nombre").filter("nombre IS NOT NULL").distinct()
-        now = materialize(store.rows())
+        logged = spark.read.parquet(log)
+        named = materialize(logged.filter((F.col("micro_batch") == name) & F.col("nombre").isNotNull()).select("nombre").distinct())
+        events = materialize(logged.join(named, "nombre", "left_semi"))
         part = f"{before}/micro_batch={name.replace(' ', '-')}"
         if not _path_exists(spark, part):
-            fresh = now.join(named, "nombre", "left_semi")
+            fresh = store.rows_of(named)
             if _path_exists(spark, before):
                 # moved players are not fresh: they come from a load that is already kept
                 fresh = fresh.join(spark.read.parquet(before).select("nombre", "load_id", "batch_id"), ["nombre", "load_id", "batch_id"], "left_anti")
-            start = own.agg(F.min("applied")).first()[0]
+            start = events.filter(F.col("micro_batch") == name).agg(F.min("applied")).first()[0]
             fresh.withColumn("since", F.lit(start)).write.parquet(part)
         kept = spark.read.parquet(before).join(named, "nombre", "left_semi")
         latest = kept.groupBy("nombre").agg(F.max("since").alias("since"))
@@ -46,8 +46,7 @@ def start_apply_exits(stream: DataFrame, store: SquadStore, checkpoint: str, ava
         numbers = kept.filter("dorsal IS NOT NULL").select(F.col("nombre").alias("jugador"), "dorsal")
         due = events.join(latest, "nombre").filter(F.col("applied") >= F.col("since")).select(*batch.columns)
         after, held = apply_squad_exits(players, numbers, due)
-        others = now.join(named, "nombre", "left_anti")
-        store.rewrite(materialize(others.unionByName(combined_squad(after, held))))
+        store.change(kept, materialize(combined_squad(after, held)))
 
     writer = stream.writeStream.queryName("apply_exits").option("checkpointLocation", checkpoint).foreachBatch(handle)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
