@@ -39,6 +39,8 @@ STEM_SIZES = range(4, 9)
 FUZZY_FROM = 5
 #: Letters that may follow a misspelled beginning.
 ENDING = 2
+#: Texts whose terms a worker holds at the same time while it learns.
+TEXTS_AT_ONCE = 50
 WINDOW = 6
 QUOTED = 0.25
 OPENING, CLOSING = "\"“„«‹‘'", "\"”“»›’'"
@@ -170,27 +172,32 @@ def least_evidence(terms: DataFrame, wrong: float) -> float:
     return least
 
 
+def text_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The terms of each text (``toxic, text``), once a text, with a word that has them.
+    A text has several times as many terms as words, so few texts are taken at once."""
+    for batch in batches:
+        for at in range(0, len(batch), TEXTS_AT_ONCE):
+            found = []
+            for toxic, text in batch.iloc[at : at + TEXTS_AT_ONCE].itertuples(index=False):
+                tokens = {t.strip(EDGES) for t in text.lower().split()}
+                tokens = {t for t in tokens if 3 <= len(t) <= 40 and re.fullmatch(r"[^\W\d_]+", t)}
+                own = {t[:n]: t for t in tokens for n in STEM_SIZES if n <= len(t)} | {t + "$": t for t in tokens}
+                found += [(toxic, term, word) for term, word in own.items()]
+            yield pd.DataFrame(found, columns=["toxic", "term", "word"])
+
+
 def learn_terms(sample: DataFrame, text: str, toxic: str, least_texts: int = 4, precision: float = 0.95, wrong: float = 0.05) -> list[str]:
     """Words, and beginnings of several words, that at least ``least_texts`` toxic texts
     hold, more than chance explains, and that point to them with ``precision`` if both kinds
     were as common.  About a share ``wrong`` of them may be there by chance."""
 
-    @F.pandas_udf("array<struct<term: string, word: string>>")
-    def stems(texts: pd.Series) -> pd.Series:
-        def own(text: str) -> list[dict]:
-            tokens = {t.strip(EDGES) for t in text.lower().split()}
-            tokens = {t for t in tokens if 3 <= len(t) <= 40 and re.fullmatch(r"[^\W\d_]+", t)}
-            found = {t[:n]: t for t in tokens for n in STEM_SIZES if n <= len(t)} | {t + "$": t for t in tokens}
-            return [{"term": term, "word": word} for term, word in found.items()]
-
-        return texts.map(own)
-
     texts = written(distinct_texts(sample.select(F.col(toxic).alias("toxic"), F.coalesce(text, F.lit("")).alias("text"))), "toxicity-texts")
     number = {bool(r[0]): r[1] for r in texts.groupBy(F.col("toxic") == 1).count().collect()}
     if len(number) < 2:
         return []
     bad_word = F.when(F.col("toxic") == 1, F.col("word"))
-    counts = texts.select("toxic", F.inline(stems("text"))).groupBy("term").agg(
+    held = texts.select(F.col("toxic").cast("double"), "text").mapInPandas(text_terms, "toxic double, term string, word string")
+    counts = held.groupBy("term").agg(
         F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") != 1).alias("good"),
         (F.min(bad_word) != F.max(bad_word)).alias("several"),
     )

@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 
 from plantilla.llm import toxicity
 
@@ -30,6 +31,13 @@ def test_learns_a_rare_insult(spark):
     assert {"zonker$", "quibnaut$"} <= set(terms) and not any(t.startswith(("word", "copi")) for t in terms)
 
 
+def test_few_texts_are_taken_apart_at_once():
+    texts = pd.DataFrame({"toxic": 1.0, "text": [f"number{chr(97 + i % 26)} of many words" for i in range(500)]})
+    parts = list(toxicity.text_terms(iter([texts])))
+    assert all((part["term"] == "many$").sum() <= toxicity.TEXTS_AT_ONCE for part in parts)
+    assert sum((part["term"] == "many$").sum() for part in parts) == 500
+
+
 def test_held_out_texts(spark):
     pick = np.random.default_rng(0)
     plain = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300)]
