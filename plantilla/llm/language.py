@@ -160,7 +160,8 @@ def predict(docs: DataFrame, text: str, model: LanguageModel, lang: str = "lang_
             rows = [row for k in range(0, len(texts), 100) for row in scorer.score(texts[k : k + 100].tolist())]
             yield pd.DataFrame(rows, columns=["lang", "score"])
 
-    found = docs.withColumn("_found", scored(F.coalesce(text, F.lit(""))))
+    # a deterministic function would run again for every filter on its result
+    found = docs.withColumn("_found", scored.asNondeterministic()(F.coalesce(text, F.lit(""))))
     return found.withColumns({lang: F.col("_found.lang"), score: F.col("_found.score")}).drop("_found")
 
 

@@ -48,3 +48,9 @@ def test_nothing_labelled_and_chosen_languages(spark):
     rows = [(i, ("ba ke lo" if i % 2 else "schung ein"), "aa" if i % 2 else "bb") for i in range(40)] + [(99, "ke lo ba", None)]
     found = language.known_language_documents(spark.createDataFrame(rows, docs.schema), ["aa"]).collect()
     assert {r["lang"] for r in found} == {"aa"} and 99 in {r["doc_id"] for r in found} and len(found) == 21
+
+
+def test_each_text_is_scored_once(spark):
+    docs = spark.createDataFrame([(i, "taxi", lang) for i, lang in enumerate(["de", "en"] * 3)], "doc_id long, text string, lang string")
+    plan = language.known_language_documents(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
